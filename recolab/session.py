@@ -49,3 +49,21 @@ def freeze(df: DataFrame) -> DataFrame:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def work_root(spark: SparkSession) -> str:
+    """Folder for tables the jobs write, inside the shared checkpoint folder.
+
+    The configured folder is used (not the per-application subfolder Spark
+    creates), so cached tables are found again by later runs.
+    """
+    current = checkpoint_dir(spark)
+    configured = spark.conf.get(CHECKPOINT_CONF, None) or current.rstrip("/").rsplit("/", 1)[0]
+    return configured.rstrip("/") + "/recolab-work"
+
+
+def fresh_dir(spark: SparkSession, name: str) -> str:
+    """A new, unused output folder for one run of a job (nothing is ever overwritten)."""
+    import uuid
+
+    return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
