@@ -64,18 +64,22 @@ def rating_error(predictions: DataFrame, rating_col: str = "rating", pred_col: s
     )
 
 
-def _ranked_own_rows(predictions: DataFrame, k: int, tie_desc_text: bool = False) -> DataFrame:
-    """Each user's own rows ranked by prediction (the partial group limit keeps k per partition)."""
+def _ranked_own_rows(predictions: DataFrame, k: int, tie_desc_text: bool = False, tie_cols: tuple[str, ...] = ()) -> DataFrame:
+    """Each user's own rows ranked by prediction (the partial group limit keeps k per partition).
+
+    Repeated (user, item) rows tie on prediction and id; ``tie_cols`` orders
+    them deterministically.
+    """
     tie = F.col("item_id").cast("string").desc() if tie_desc_text else F.col("item_id").asc()
-    w = Window.partitionBy("user_id").orderBy(F.col("prediction").desc(), tie)
+    w = Window.partitionBy("user_id").orderBy(F.col("prediction").desc(), tie, *[F.col(c).asc() for c in tie_cols])
     return predictions.withColumn("_pos", F.row_number().over(w)).where(F.col("_pos") <= k)
 
 
-def precision_recall_at_k(predictions: DataFrame, k: int = 10, threshold: float = 4.0) -> DataFrame:
+def precision_recall_at_k(predictions: DataFrame, k: int = 10, threshold: float = 4.0, tie_cols: tuple[str, ...] = ()) -> DataFrame:
     """Mean precision (hits / k) and recall (hits / relevant, 0 if none) over all users."""
     relevant = predictions.groupBy("user_id").agg(F.count_if(F.col("rating") >= threshold).alias("_rel"))
     hits = (
-        _ranked_own_rows(predictions, k)
+        _ranked_own_rows(predictions, k, tie_cols=tie_cols)
         .groupBy("user_id")
         .agg(F.count_if(F.col("rating") >= threshold).alias("_hits"))
     )
@@ -95,11 +99,11 @@ def _ideal_dcg(n: F.Column, k: int) -> F.Column:
     return F.when(top > 0, F.aggregate(terms, F.lit(0.0), lambda a, x: a + x)).otherwise(F.lit(0.0))
 
 
-def ndcg_at_k(predictions: DataFrame, k: int = 10, threshold: float = 4.0) -> DataFrame:
+def ndcg_at_k(predictions: DataFrame, k: int = 10, threshold: float = 4.0, tie_cols: tuple[str, ...] = ()) -> DataFrame:
     """Mean binary-gain NDCG@k of each user's own rows; users without relevant rows score 0."""
     relevant = predictions.groupBy("user_id").agg(F.count_if(F.col("rating") >= threshold).alias("_rel"))
     gain = (F.col("rating") >= threshold).cast("double") / F.log2(F.col("_pos") + 1.0)
-    dcg = _ranked_own_rows(predictions, k).groupBy("user_id").agg(F.sum(gain).alias("_dcg"))
+    dcg = _ranked_own_rows(predictions, k, tie_cols=tie_cols).groupBy("user_id").agg(F.sum(gain).alias("_dcg"))
     per_user = relevant.join(dcg, "user_id", "left").fillna(0.0, ["_dcg"])
     ideal = _ideal_dcg(F.col("_rel"), k)
     ndcg = F.when(F.col("_rel") > 0, F.col("_dcg") / ideal).otherwise(F.lit(0.0))
@@ -108,12 +112,12 @@ def ndcg_at_k(predictions: DataFrame, k: int = 10, threshold: float = 4.0) -> Da
     )
 
 
-def coverage_at_k(predictions: DataFrame, catalogue: DataFrame, k: int = 10) -> DataFrame:
+def coverage_at_k(predictions: DataFrame, catalogue: DataFrame, k: int = 10, tie_cols: tuple[str, ...] = ()) -> DataFrame:
     """Share of catalogue items found in any user's top k of their own rows.
 
     Ties are broken by the item id as text, descending.
     """
-    recommended = _ranked_own_rows(predictions, k, tie_desc_text=True).select("item_id").distinct()
+    recommended = _ranked_own_rows(predictions, k, tie_desc_text=True, tie_cols=tie_cols).select("item_id").distinct()
     cat = catalogue.select("item_id").distinct()
     found = recommended.join(cat, "item_id", "left_semi").count()
     n_rec = recommended.count()
