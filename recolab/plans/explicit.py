@@ -189,12 +189,15 @@ def train_explicit_recommender(spark: SparkSession, data_dir: str, out_dir: str
     nd = M.ndcg_at_k(preds, 10, HIGH_RATING, tie_cols=ties).first()
     cov = M.coverage_at_k(preds, read_table(spark, data_dir, "movies"), 10, tie_cols=ties).first()
     rows = [
-        ("rmse", err["rmse"]), ("mae", err["mae"]), ("baseline_rmse", base),
+        ("rmse", err["rmse"]), ("mae", err["mae"]),
         ("precision_at_10", pr["precision"]), ("recall_at_10", pr["recall"]), ("ndcg_at_10", nd["ndcg"]),
         ("coverage_at_10", cov["coverage"]),
     ]
     metrics = spark.createDataFrame(rows, "metric string, value double")
     metrics.write.mode("errorifexists").parquet(f"{out}/metrics")
+    # The quality bar: the model must beat predicting the train mean for every test row.
+    quality = spark.createDataFrame([(err["rmse"], base, err["rmse"] < base)], "rmse double, mean_baseline_rmse double, beats_baseline boolean")
+    quality.write.mode("errorifexists").parquet(f"{out}/quality")
     return spark.read.parquet(f"{out}/metrics")
 
 
