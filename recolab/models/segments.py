@@ -18,7 +18,10 @@ def fit_segments(features: DataFrame, k: int = 30, starts: int = 10, seed: int =
     from pyspark.ml.functions import array_to_vector
 
     spark = features.sparkSession
-    data = features.select(array_to_vector("features").alias("v")).cache()
+    points = features.where(F.col("features").isNotNull()).select("features").cache()
+    # k-means needs at least k distinct points; with fewer, every distinct point is its own segment.
+    k = max(1, min(k, points.distinct().count()))
+    data = points.select(array_to_vector("features").alias("v"))
     best, runs = None, []
     for s in range(starts):
         model = KMeans(k=k, seed=seed + s, featuresCol="v", maxIter=max_iter, initMode="k-means||").fit(data)
@@ -26,7 +29,7 @@ def fit_segments(features: DataFrame, k: int = 30, starts: int = 10, seed: int =
         runs.append((s, seed + s, float(cost)))
         if best is None or cost < best[0]:
             best = (cost, model)
-    data.unpersist()
+    points.unpersist()
     centers = [(c, [float(x) for x in v]) for c, v in enumerate(best[1].clusterCenters())]
     centroids = spark.createDataFrame(centers, "segment int, center array<double>")
     return centroids, spark.createDataFrame(runs, "start int, seed int, cost double")

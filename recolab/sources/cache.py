@@ -1,13 +1,14 @@
 """A Parquet copy of a derived table, reused until any source file is newer.
 
 Each build goes to a fresh folder named for the newest source modification
-time; a finished build is recognised by Spark's ``_SUCCESS`` marker.  Nothing
+time under a folder named for the table and its source paths; a finished build is recognised by Spark's ``_SUCCESS`` marker.  Nothing
 is deleted or overwritten, so an interrupted build is simply redone next time
 and a finished one is reused after a restart.
 """
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Callable
 
@@ -57,7 +58,9 @@ def parquet_cache(
     ``columns`` projects the result (pruned at the Parquet scan).
     """
     stamp = newest_modification(spark, sources)
-    root = f"{cache_root.rstrip('/')}/{name}"
+    # The folder names the sources too, so equal names over different inputs never share a copy.
+    origin = hashlib.sha1("\n".join(sorted(sources)).encode("utf-8")).hexdigest()[:16]
+    root = f"{cache_root.rstrip('/')}/{name}-{origin}"
     prefix = f"v{stamp}-"
     found = _finished_build(spark, root, prefix)
     if found is None:
