@@ -14,6 +14,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 
 def gmf_logit_expr(u: F.Column, v: F.Column, w: list[float], b: float) -> F.Column:
@@ -82,7 +83,7 @@ def score_dense(pairs: DataFrame, net: DenseNet, dims: dict[str, int], content_d
 
     Adds ``logit`` and ``score``; runs per Arrow batch, no shuffle.
     """
-    out_schema = pairs.schema.add("logit", "double").add("score", "double")
+    out_schema = StructType(list(pairs.schema.fields) + [StructField("logit", DoubleType()), StructField("score", DoubleType())])
 
     def run(batches):
         for pdf in batches:
