@@ -145,25 +145,35 @@ def cross_validate_mf(spark: SparkSession, data_dir: str, k: int = 5) -> DataFra
     return spark.createDataFrame(rows, "fold int, n long, rmse double, mae double, rmse_std_pop double, rmse_std_sample double")
 
 
-def tune_mf(spark: SparkSession, data_dir: str, trials: int = 30, folds: int = 3, seed: int = 42) -> DataFrame:
+def tune_mf(spark: SparkSession, data_dir: str, trials: int = 30, folds: int = 3, seed: int = 42, parallelism: int = 4) -> DataFrame:
     """Seeded random search over rank, iterations and regularisation; each trial scored by k-fold CV RMSE.
 
-    Returns every trial ranked by mean CV RMSE (rank 1 is the pick).
+    Trials are independent Spark jobs, run ``parallelism`` at a time.  Returns
+    every trial ranked by mean CV RMSE (rank 1 is the pick).
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     ratings = freeze(_valid_ratings(spark, data_dir, domain_only=True))
     rng = random.Random(seed)
-    rows = []
-    for t in range(trials):
-        params = {
+    settings = [
+        {
             "rank": rng.randint(2, 20),
             "max_iter": rng.randint(5, 15),
             "reg": 10 ** rng.uniform(-2, 0.5),
             "bias_reg": 10 ** rng.uniform(0, 1.5),
             "bias_iterations": 2,
         }
+        for _ in range(trials)
+    ]
+
+    def run(t: int):
+        params = settings[t]
         errs = _fold_errors(ratings, folds, params, seed=seed + t)
-        rows.append((t, params["rank"], params["max_iter"], params["reg"], params["bias_reg"],
-                     statistics.fmean(e[2] for e in errs), statistics.fmean(e[3] for e in errs)))
+        return (t, params["rank"], params["max_iter"], params["reg"], params["bias_reg"],
+                statistics.fmean(e[2] for e in errs), statistics.fmean(e[3] for e in errs))
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        rows = list(pool.map(run, range(trials)))
     rows.sort(key=lambda r: (r[5], r[0]))
     ranked = [(i + 1,) + r for i, r in enumerate(rows)]
     return spark.createDataFrame(ranked, "rank int, trial int, factors int, iterations int, reg double, bias_reg double, cv_rmse double, cv_mae double")
