@@ -12,21 +12,21 @@ MAX_INLINE_CENTROID_VALUES = 200_000
 def fit_segments(features: DataFrame, k: int = 30, starts: int = 10, seed: int = 42, max_iter: int = 50) -> tuple[DataFrame, DataFrame]:
     """Best of ``starts`` MLlib k-means runs (lowest training cost), seeds seed..seed+starts−1.
 
-    Returns ``(centroids(segment, center), runs(start, seed, cost))``.
+    The runs share one cached feature table.  Returns
+    ``(centroids(segment, center), runs(start, seed, cost))``.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
     spark = features.sparkSession
-    points = features.where(F.col("features").isNotNull()).select("features").cache()
+    points = features.where(F.col("features").isNotNull()).select(array_to_vector("features").alias("v")).cache()
     # k-means needs at least k distinct points; with fewer, every distinct point is its own segment.
-    k = max(1, min(k, points.distinct().count()))
-    data = points.select(array_to_vector("features").alias("v"))
+    k = max(1, min(k, points.select(F.col("v").cast("string")).distinct().count()))
     best, runs = None, []
     for s in range(starts):
-        model = KMeans(k=k, seed=seed + s, featuresCol="v", maxIter=max_iter, initMode="k-means||").fit(data)
-        cost = model.summary.trainingCost
-        runs.append((s, seed + s, float(cost)))
+        model = KMeans(k=k, seed=seed + s, featuresCol="v", maxIter=max_iter, initMode="k-means||").fit(points)
+        cost = float(model.summary.trainingCost)
+        runs.append((s, seed + s, cost))
         if best is None or cost < best[0]:
             best = (cost, model)
     points.unpersist()

@@ -21,6 +21,7 @@ from recolab.models import ncf
 from recolab.models.mf import fit_biased_mf
 from recolab.models.popularity import popularity_model
 from recolab.operators import sampling
+from recolab.operators.blocked import blocked_top_n
 from recolab.operators.indexing import dense_index, global_position
 from recolab.operators.interactions import confidence_weights, core_positives
 from recolab.operators.metrics import loo_metrics_from_ranks
@@ -38,8 +39,8 @@ KS = (5, 10, 20)
 def indexed_interactions(reviews: DataFrame, ownership: DataFrame, alpha: float = PLAYTIME_ALPHA) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Core positives with dense user and item indices and playtime confidence, and the two dictionaries."""
     core = core_positives(reviews)
-    users = freeze(dense_index(core, "user_id", "user_idx"))
-    items = freeze(dense_index(core, "item_id", "item_idx"))
+    users = dense_index(core, "user_id", "user_idx")
+    items = dense_index(core, "item_id", "item_idx")
     weighted = confidence_weights(core, ownership, alpha=alpha)
     table = weighted.join(users, "user_id").join(items, "item_id")
     return table, users, items
@@ -461,3 +462,50 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return renamed.join(users, ["model", "protocol"]).select(
         F.lit("3/5 core").alias("core"), "model", "protocol", "users", *cols
     ).orderBy("protocol", "model")
+
+
+# ---------------------------------------------------------------- serving
+
+def ranker_top_n(model: ncf.NeuralModel, prep: Prepared, n: int = 10) -> DataFrame:
+    """Top ``n`` core games per core user that the user has not reviewed, best logit first, with original ids.
+
+    Users are scored block against block with :func:`ncf.tile_logits`; only
+    each tile's best ``n`` leave the task.  Content tokens travel as a dense
+    0/1 vector over the vocabulary, a catalogue-sized width.
+    """
+    shape, dense = model.shape, model.dense
+    users = model.users.join(prep.users, "user_idx").select(F.col("user_idx").alias("user_id"), "emb")
+    items = model.items.join(prep.items, "item_idx").select(F.col("item_idx").alias("item_id"), "emb")
+    item_cols = ["emb"]
+    if shape.uses_content and model.content is not None:
+        width = shape.n_tokens
+        hot = model.content.select(
+            F.col("item_idx").alias("item_id"),
+            F.transform(F.sequence(F.lit(0), F.lit(width - 1)), lambda t: F.array_contains("token_idx", t).cast("double")).alias("content"),
+        )
+        items = items.join(hot, "item_id", "left")
+        item_cols.append("content")
+    seen = prep.split.select(F.col("user_idx").alias("user_id"), F.col("item_idx").alias("item_id")).distinct()
+
+    def score(u: dict, i: dict) -> np.ndarray:
+        return ncf.tile_logits(shape, dense, u["emb"], i["emb"], i.get("content"))
+
+    top = blocked_top_n(users, items, seen, score, ["emb"], item_cols, n=n, block_users=512, block_items=2048)
+    return (
+        top.join(prep.users.select(F.col("user_idx").alias("user_id"), F.col("user_id").alias("_uid")), "user_id")
+        .join(prep.items.select(F.col("item_idx").alias("item_id"), F.col("item_id").alias("_iid")), "item_id")
+        .select(F.col("_uid").alias("user_id"), "rank", F.col("_iid").alias("item_id"), F.col("score").alias("logit"))
+    )
+
+
+def recommend_neural(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten unseen core games per core user from a NeuMF ranker with content tokens, early-stopped on validation NDCG@10."""
+    prep = prepare(spark, data_dir)
+    model, _ = train_ranker(prep, TrainSettings(kind="neumf", use_content=True))
+    return ranker_top_n(model, prep, n=10)
+
+
+def recommend_mf_implicit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten unseen core games per core user from a biased factorisation of positives and sampled negatives."""
+    prep = prepare(spark, data_dir)
+    return ranker_top_n(mf_as_gmf(prep), prep, n=10)

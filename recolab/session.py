@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -45,17 +44,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def freeze(df: DataFrame) -> DataFrame:
     """Materialise ``df`` as a reliable checkpoint and return the frozen copy.
 
-    The rows are persisted first: writing a checkpoint runs a second job over
-    the same plan, which then reads the persisted blocks instead of computing
-    everything again.  The persisted copy is dropped once the checkpoint files
-    exist, so executor loss afterwards costs nothing.
+    Writing the checkpoint re-runs only the last stage of the plan: the
+    shuffle output the materialising job produced is reused.
     """
     checkpoint_dir(df.sparkSession)
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return kept.checkpoint(eager=True)
-    finally:
-        kept.unpersist()
+    return df.checkpoint(eager=True)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

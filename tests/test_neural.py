@@ -111,3 +111,36 @@ def test_full_ranks_count_items_above_the_target(spark):
     seen = spark.createDataFrame([(0, 5)], "user_idx long, item_idx long")
     ranks = ncf.full_ranks(model, targets, seen, items.select("item_idx"), block_items=2)
     assert ranks.first()["rank"] == 3
+
+
+def test_ranker_top_n_matches_brute_force(spark):
+    from recolab.plans.neural import Prepared, ranker_top_n
+
+    rng = np.random.default_rng(11)
+    n_users, n_items = 7, 9
+    shape = ncf.NetShape("neumf", gmf_dim=2, mlp_dim=2, hidden=(3,), n_tokens=3, proj_dim=2)
+    U, V = rng.normal(size=(n_users, shape.emb_dim)), rng.normal(size=(n_items, shape.emb_dim))
+    toks = [[k % 3] if k % 4 else [] for k in range(n_items)]
+    dense = ncf.init_dense(shape, 5)
+    users = spark.createDataFrame([(u, U[u].tolist()) for u in range(n_users)], "user_idx long, emb array<double>")
+    items = spark.createDataFrame([(i, V[i].tolist()) for i in range(n_items)], "item_idx long, emb array<double>")
+    content = spark.createDataFrame([(i, toks[i]) for i in range(n_items)], "item_idx long, token_idx array<int>")
+    model = ncf.NeuralModel(shape, users, items, dense, content)
+    # made-up history: user u has reviewed items u and u + 1
+    seen = [(f"u{u}", f"g{i}", u, i, "train") for u in range(n_users) for i in (u, u + 1)]
+    split = spark.createDataFrame(seen, "user_id string, item_id string, user_idx long, item_idx long, split string")
+    prep = Prepared(
+        split,
+        spark.createDataFrame([(f"u{u}", u) for u in range(n_users)], "user_id string, user_idx long"),
+        spark.createDataFrame([(f"g{i}", i) for i in range(n_items)], "item_id string, item_idx long"),
+        content, 3,
+    )
+    got = {(r["user_id"], r["rank"]): r["item_id"] for r in ranker_top_n(model, prep, n=3).collect()}
+    C = np.zeros((n_items, 3))
+    for i, t in enumerate(toks):
+        C[i, t] = 1.0
+    for u in range(n_users):
+        z, _ = ncf.forward(shape, dense, np.repeat(U[u:u + 1], n_items, axis=0), V, C)
+        z = np.round(z, ncf.LOGIT_DIGITS)
+        order = [i for i in sorted(range(n_items), key=lambda i: (-z[i], i)) if i not in (u, u + 1)][:3]
+        assert [got[(f"u{u}", r + 1)] for r in range(3)] == [f"g{i}" for i in order]
