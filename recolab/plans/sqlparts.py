@@ -1,4 +1,4 @@
-"""Reusable DuckDB SQL fragments for the reference queries kept beside each job.
+"""Reusable DuckDB SQL fragments for the statements of what each job computes, kept beside the jobs.
 
 The fragments restate the cleaning rules in SQL over the raw tables, so a job's
 result can be compared with an independent statement of what it computes.
