@@ -144,3 +144,21 @@ def test_ranker_top_n_matches_brute_force(spark):
         z = np.round(z, ncf.LOGIT_DIGITS)
         order = [i for i in sorted(range(n_items), key=lambda i: (-z[i], i)) if i not in (u, u + 1)][:3]
         assert [got[(f"u{u}", r + 1)] for r in range(3)] == [f"g{i}" for i in order]
+
+
+def test_saved_model_scores_the_same(spark):
+    import os
+    import tempfile
+
+    shape = ncf.NetShape("neumf", gmf_dim=2, mlp_dim=3, hidden=(4, 2), n_tokens=3, proj_dim=2)
+    users = spark.createDataFrame([(u, [0.1 * u] * shape.emb_dim) for u in range(3)], "user_idx long, emb array<double>")
+    items = spark.createDataFrame([(i, [0.2 - 0.1 * i] * shape.emb_dim) for i in range(4)], "item_idx long, emb array<double>")
+    content = spark.createDataFrame([(i, [i % 3]) for i in range(4)], "item_idx long, token_idx array<int>")
+    model = ncf.NeuralModel(shape, users, items, ncf.init_dense(shape, 9), content)
+    path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "model")
+    ncf.save_model(model, path)
+    back = ncf.load_model(spark, path, content)
+    pairs = spark.createDataFrame([(u, i) for u in range(3) for i in range(4)], "user_idx long, item_idx long")
+    a = {(r["user_idx"], r["item_idx"]): r["logit"] for r in model.score(pairs).collect()}
+    b = {(r["user_idx"], r["item_idx"]): r["logit"] for r in back.score(pairs).collect()}
+    assert a == b and back.shape == shape
