@@ -64,6 +64,26 @@ def serialize_nested(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+BUNDLE_ITEM_SCHEMA = "array<struct<item_id:string, item_name:string, genre:string, discounted_price:string, item_url:string>>"
+
+
+def bundle_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per item of each decoded bundle, in list order, with its discounted price as a number.
+
+    Lines are decoded as JSON or Python literals (rejects skipped); the item
+    list is read from its JSON text with ``from_json`` and exploded map-side.
+    """
+    decoded = decode_with_literals(read_table(spark, data_dir, "bundle_lines"), BUNDLE_SCHEMA).where("ok")
+    items = decoded.select(
+        "line_no", F.col("record.bundle_id").alias("bundle_id"),
+        F.posexplode(F.from_json(F.col("record.items"), BUNDLE_ITEM_SCHEMA)).alias("position", "item"),
+    )
+    return items.select(
+        "line_no", "bundle_id", F.col("position").cast("int"), "item.item_id", "item.item_name", "item.genre",
+        F.col("item.discounted_price").alias("discounted_price_text"), T.price_numeric("item.discounted_price").alias("discounted_price"),
+    )
+
+
 def ingest_bundle_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Whole bundle ingest: decode, quarantine rejects with their line number, write bundles and counts."""
     out = out_dir or fresh_dir(spark, "bundle_feed")

@@ -70,3 +70,28 @@ def test_feed_lines_decode_as_json_literal_or_reject(spark):
     both = {r["line_no"]: (r["how"], r["record"]["bundle_id"] if r["record"] else None, r["record"]["items"] if r["record"] else None)
             for r in decode_with_literals(lines, schema).collect()}
     assert both == {1: ("json", "7", '[{"b":1,"a":"x"}]'), 2: ("literal", "8", None), 4: ("reject", None, None)}
+
+
+def test_bundle_items_match_a_python_decoding(spark, sf001):
+    import ast
+    import json
+
+    from recolab.plans.ingest import bundle_items
+    from recolab.sources.tables import read_table
+
+    want = []
+    for r in read_table(spark, sf001, "bundle_lines").collect():
+        line = r["line"]
+        if not line.strip():
+            continue
+        try:
+            rec = json.loads(line)
+        except ValueError:
+            try:
+                rec = ast.literal_eval(line.strip())
+            except (ValueError, SyntaxError):
+                continue
+        for pos, item in enumerate(rec.get("items") or []):
+            want.append((r["line_no"], str(rec.get("bundle_id")), pos, item.get("item_id"), item.get("discounted_price")))
+    got = [(r["line_no"], r["bundle_id"], r["position"], r["item_id"], r["discounted_price_text"]) for r in bundle_items(spark, sf001).collect()]
+    assert sorted(got) == sorted(want) and len(got) > 0
