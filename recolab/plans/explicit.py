@@ -119,8 +119,9 @@ def fit_biased_mf(spark: SparkSession, data_dir: str) -> DataFrame:
     return _model_table(_fit_mf(_valid_ratings(spark, data_dir, domain_only=True), **MF_PARAMS))
 
 
-def _fold_errors(ratings: DataFrame, k: int, params: dict, seed: int = 42) -> list[tuple[int, int, float, float, float]]:
-    folded = freeze(_kfold(ratings, k, seed=seed))
+def _fold_errors(ratings: DataFrame, k: int, params: dict, seed: int = 42, folded: DataFrame | None = None) -> list[tuple[int, int, float, float, float]]:
+    """Per fold: rows, RMSE, MAE and the RMSE of predicting the training mean; ``folded`` reuses a fold assignment."""
+    folded = folded if folded is not None else freeze(_kfold(ratings, k, seed=seed))
     out = []
     for f in range(k):
         train = folded.where(F.col("fold") != f)
@@ -148,12 +149,15 @@ def cross_validate_mf(spark: SparkSession, data_dir: str, k: int = 5) -> DataFra
 def tune_mf(spark: SparkSession, data_dir: str, trials: int = 30, folds: int = 3, seed: int = 42, parallelism: int = 4) -> DataFrame:
     """Seeded random search over rank, iterations and regularisation; each trial scored by k-fold CV RMSE.
 
-    Trials are independent Spark jobs, run ``parallelism`` at a time.  Returns
+    All trials share one fold assignment.  Trials are independent Spark jobs,
+    run ``parallelism`` at a time.  Returns
     every trial ranked by mean CV RMSE (rank 1 is the pick).
     """
     from concurrent.futures import ThreadPoolExecutor
 
-    ratings = freeze(_valid_ratings(spark, data_dir, domain_only=True))
+    ratings = _valid_ratings(spark, data_dir, domain_only=True)
+    # Every trial is scored on the same folds, so trials differ only in their settings.
+    folded = freeze(_kfold(ratings, folds, seed=seed))
     rng = random.Random(seed)
     settings = [
         {
@@ -168,7 +172,7 @@ def tune_mf(spark: SparkSession, data_dir: str, trials: int = 30, folds: int = 3
 
     def run(t: int):
         params = settings[t]
-        errs = _fold_errors(ratings, folds, params, seed=seed + t)
+        errs = _fold_errors(ratings, folds, params, seed=seed + t, folded=folded)
         return (t, params["rank"], params["max_iter"], params["reg"], params["bias_reg"],
                 statistics.fmean(e[2] for e in errs), statistics.fmean(e[3] for e in errs))
 
