@@ -1,20 +1,14 @@
-"""Neural rankers over user and item embeddings: GMF, MLP and NeuMF (He et al. 2017).
+"""Generalised matrix factorisation scored entirely in the JVM.
 
-Scoring joins each (user, item) pair to its two embedding rows and evaluates
-the small dense layers per Arrow batch with NumPy (``mapInPandas``); the dense
-weights are a few thousand numbers, shipped with the function.  The GMF score
-needs no Python at all: it is an elementwise product and a weighted sum.
+The GMF score is an elementwise product of the user and item embeddings, a
+weighted sum and a sigmoid, so it needs no Python worker.  Rankers with dense
+layers (MLP, NeuMF) are in :mod:`recolab.models.ncf`.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
 
 
 def gmf_logit_expr(u: F.Column, v: F.Column, w: list[float], b: float) -> F.Column:
@@ -35,72 +29,3 @@ def score_gmf(pairs: DataFrame, users: DataFrame, items: DataFrame, w: list[floa
     joined = pairs.join(u, "user_idx").join(v, "item_idx")
     logit = gmf_logit_expr(F.col("_u"), F.col("_v"), w, b)
     return joined.withColumn("logit", logit).withColumn("score", sigmoid_expr(F.col("logit"))).drop("_u", "_v")
-
-
-@dataclass
-class DenseNet:
-    """Dense weights of the MLP tower and the prediction layer.
-
-    ``layers`` is a list of (W, b) with W of shape (out, in); ``genre_proj``
-    optionally projects multi-hot content (relu(W·content + b)); ``head`` maps
-    the final features (the GMF product and/or the last hidden layer) to a logit.
-    """
-
-    layers: list[tuple[np.ndarray, np.ndarray]] = field(default_factory=list)
-    genre_proj: tuple[np.ndarray, np.ndarray] | None = None
-    head: tuple[np.ndarray, float] = (np.zeros(0), 0.0)
-    use_gmf: bool = False
-    use_mlp: bool = True
-
-    def logits(self, gu, gv, mu, mv, content) -> np.ndarray:
-        feats = []
-        if self.use_gmf:
-            feats.append(gu * gv)
-        if self.use_mlp:
-            parts = [mu, mv]
-            if self.genre_proj is not None and content is not None:
-                w, b = self.genre_proj
-                parts.append(np.maximum(content @ w.T + b, 0.0))
-            h = np.concatenate(parts, axis=1)
-            for w, b in self.layers:
-                h = np.maximum(h @ w.T + b, 0.0)
-            feats.append(h)
-        x = np.concatenate(feats, axis=1)
-        w, b = self.head
-        return x @ w + b
-
-
-def _stack(series: pd.Series, dim: int) -> np.ndarray:
-    out = np.zeros((len(series), dim))
-    for k, v in enumerate(series):
-        if v is not None and len(v):
-            out[k] = np.asarray(v, dtype=np.float64)
-    return out
-
-
-def score_dense(pairs: DataFrame, net: DenseNet, dims: dict[str, int], content_dim: int = 0) -> DataFrame:
-    """Score pairs carrying embedding columns ``gu, gv, mu, mv`` (and ``content``) with ``net``.
-
-    Adds ``logit`` and ``score``; runs per Arrow batch, no shuffle.
-    """
-    out_schema = StructType(list(pairs.schema.fields) + [StructField("logit", DoubleType()), StructField("score", DoubleType())])
-
-    def run(batches):
-        for pdf in batches:
-            g_u = _stack(pdf["gu"], dims.get("gmf", 0)) if "gu" in pdf else None
-            g_v = _stack(pdf["gv"], dims.get("gmf", 0)) if "gv" in pdf else None
-            m_u = _stack(pdf["mu"], dims.get("mlp", 0)) if "mu" in pdf else None
-            m_v = _stack(pdf["mv"], dims.get("mlp", 0)) if "mv" in pdf else None
-            content = _stack(pdf["content"], content_dim) if "content" in pdf and content_dim else None
-            z = net.logits(g_u, g_v, m_u, m_v, content)
-            pdf = pdf.copy()
-            pdf["logit"] = z
-            pdf["score"] = 1.0 / (1.0 + np.exp(-z))
-            yield pdf
-
-    return pairs.mapInPandas(run, out_schema)
-
-
-def neg_log_sigmoid(x: F.Column) -> F.Column:
-    """−ln σ(x) without overflow: max(−x, 0) + ln(1 + e^(−|x|))."""
-    return F.greatest(-x, F.lit(0.0)) + F.log1p(F.exp(-F.abs(x)))
