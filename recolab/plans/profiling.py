@@ -21,6 +21,7 @@ from recolab.operators.recommend import attach_titles as _attach_titles
 from recolab.plans.sqlparts import (
     OWNERSHIP, REVIEWS, helpful_votes_sql, posted_date_sql, price_numeric_sql, release_year_sql, text_length_sql,
 )
+from recolab.session import freeze
 from recolab.sources.tables import flatten_reviews, ownership_table, read_table, reviews_table
 
 GAMES_COLUMNS = [
@@ -509,8 +510,13 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def interaction_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One feature row per review: playtime, its percentile within the item, activity, text and catalogue fields."""
-    feats = _review_features(spark, data_dir)
+    """One feature row per review: playtime, its percentile within the item, activity, text and catalogue fields.
+
+    The per-review table feeds the percentile ranks, the user and item counts
+    and the final join, so it is checkpointed once instead of being rebuilt
+    from the two nested logs for each of them.
+    """
+    feats = freeze(_review_features(spark, data_dir))
     feats = feats.withColumn("_lp", F.when(F.col("minutes").isNotNull(), F.col("log_playtime")))
     feats = P.average_rank_in_group(feats, "item_id", "_lp", "playtime_pct")
     users = feats.groupBy("user_id").agg(F.count(F.lit(1)).alias("user_activity"))
