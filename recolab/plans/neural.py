@@ -274,7 +274,10 @@ def train_ranker(prep: Prepared, s: TrainSettings, epoch_data: dict | None = Non
             if epoch_data is not None:
                 epoch_data[key] = rows
         hyper = ncf.Hyper(lr, s.weight_decay, s.batch_size, s.dropout, s.use_confidence)
-        model, loss = ncf.train_epoch(model, rows, "pairwise" if s.loss == "bpr" else "pointwise", hyper, seed=s.seed + epoch, rows_per_block=s.rows_per_block)
+        model, loss = ncf.train_epoch(
+            model, rows, "pairwise" if s.loss == "bpr" else "pointwise", hyper, seed=s.seed + epoch,
+            rows_per_block=s.rows_per_block, rows_frozen=True,
+        )
         val = full_metrics(model, prep, "validation", ("train",), (s.k,)).first()
         hit, ndcg = (val["hit"], val["ndcg"]) if val else (0.0, 0.0)
         improved = ndcg > best_ndcg
@@ -330,7 +333,9 @@ def _one_epoch(spark: SparkSession, data_dir: str, loss: str) -> DataFrame:
 
     before = mean_loss(model)
     hyper = ncf.Hyper(s.lr, s.weight_decay, s.batch_size, s.dropout, s.use_confidence)
-    trained, running = ncf.train_epoch(model, rows, "pairwise" if loss == "bpr" else "pointwise", hyper, seed=s.seed, rows_per_block=s.rows_per_block)
+    trained, running = ncf.train_epoch(
+        model, rows, "pairwise" if loss == "bpr" else "pointwise", hyper, seed=s.seed, rows_per_block=s.rows_per_block, rows_frozen=True,
+    )
     after = mean_loss(trained)
     n = rows.count()
     return spark.createDataFrame(
