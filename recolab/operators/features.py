@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recolab.functions.codes import GENRES, gender_code, genre_list
+from recolab.session import freeze
 
 RAW_FEATURES = ["age_code", "gender_code", "occupation_code"] + [f"pref_{g}" for g in GENRES]
 LIKED_SCORE = 5.0
@@ -76,8 +77,12 @@ def fit_standardiser(raw: DataFrame, dims: int = len(RAW_FEATURES)) -> Standardi
 
 
 def user_features(viewers: DataFrame, ratings: DataFrame, movies: DataFrame) -> tuple[DataFrame, Standardiser]:
-    """``user_id, features``: the 21 raw features z-scored over all viewers, and the fitted statistics."""
-    raw = raw_user_features(viewers, ratings, movies)
+    """``user_id, features``: the 21 raw features z-scored over all viewers, and the fitted statistics.
+
+    The raw table (one row per viewer) is checkpointed: fitting the statistics
+    and applying them would otherwise each aggregate the whole rating table.
+    """
+    raw = freeze(raw_user_features(viewers, ratings, movies))
     scaler = fit_standardiser(raw)
     return raw.select("user_id", scaler.apply(F.col("raw")).alias("features")), scaler
 
