@@ -15,7 +15,7 @@ from recolab.llm.texts import SliceHash, chunks, groups
 #: Bytes in the grams whose smallest hash assigns a string to a task.
 GRAM = 32
 #: Bytes of text whose suffixes are merged at a time.
-MERGED = 4 << 20
+MERGED = 1 << 20
 
 
 def anchored_runs(data: np.ndarray, at: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -105,7 +105,7 @@ def suffix_order(text: np.ndarray, ends: np.ndarray) -> np.ndarray:
         after = np.full(len(text), -1, np.int64)
         after[:-step] = rank[step:]
         pair = rank * (len(text) + 512) + after + 1
-        order = np.argsort(pair, kind="stable")
+        order = np.argsort(pair)
         new = np.concatenate([[0], np.cumsum(np.diff(pair[order]) != 0)])
         rank[order] = new
         if new[-1] == len(text) - 1:
@@ -113,57 +113,66 @@ def suffix_order(text: np.ndarray, ends: np.ndarray) -> np.ndarray:
         step *= 2
 
 
-def transform(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Suffix order and Burrows-Wheeler transform of strings; bytes count from 1, and 0 ends a string."""
+def transform(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of strings: their sorted suffixes, the byte before each (the Burrows-Wheeler transform), and where the suffix with that byte stands.
+
+    Bytes count from 1, and 0 ends a string.
+    """
     ends = np.cumsum([len(p) + 1 for p in pieces]) - 1
-    text = np.zeros(int(ends[-1]) + 1, np.int16)
+    text = np.zeros(int(ends[-1]) + 1, np.int32)
     solid = np.ones(len(text), bool)
     solid[ends] = False
-    text[solid] = np.frombuffer(b"".join(pieces), np.uint8).astype(np.int16) + 1
+    text[solid] = np.frombuffer(b"".join(pieces), np.uint8).astype(np.int32) + 1
     order = suffix_order(text, ends)
-    return order, text[order - 1]  # before the first string stands the end of the last
+    place = np.empty(len(order), np.int32)
+    place[order] = np.arange(len(order), dtype=np.int32)
+    return order, text[order - 1], place[order - 1]  # before the first string stands the end of the last
+
 
+def merge_transforms(shards: list[tuple[np.ndarray, np.ndarray, np.ndarray]], length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Interleave the suffixes of several shards by their first ``length`` bytes, as far as these repeat.
 
-def merge_transforms(shards: list[tuple[np.ndarray, np.ndarray]], strings: list[int], length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Interleave sorted suffixes of several shards; gives each place's shard and a number for its first ``length`` bytes.
+    Gives the repeated suffixes, numbered through all shards in order, and the block
+    of each: suffixes of a block agree in ``length`` bytes.
 
-    After round k the suffixes of all shards stand in the order of their first k
-    bytes: each round puts the byte before every suffix in front of it and deals the
-    suffixes out by that byte, in their present order.  Only shard numbers move; no
-    suffix is compared or sorted again.  Places whose suffixes agree in k bytes are a
-    block, and blocks split as the rounds go on, which gives common prefixes for free.
+    After a round that has seen k bytes, the suffixes of all shards stand in the order
+    of their first k bytes.  The next one puts the two bytes before each suffix in
+    front of it, as the shards' transforms tell them, and deals the longer suffixes out
+    by these bytes in their present order.  No suffix is compared or sorted again.
+    Blocks split as the rounds go on, which gives common prefixes for free; a suffix
+    alone in its block can't repeat any more and leaves the rounds.
     """
-    source = np.repeat(np.arange(len(shards), dtype=np.int8), [len(order) for order, _ in shards])
-    ends = np.repeat(np.arange(len(shards), dtype=np.int8), strings)
-    block = np.zeros(len(source), np.int32)
-    before = np.empty(len(source), np.int16)
-    for _ in range(length):
-        for shard, (_, letters) in enumerate(shards):
-            before[source == shard] = letters
+    shift = np.cumsum([0, *[len(order) for order, _, _ in shards]])
+    letter = np.unique(np.concatenate([letters for _, letters, _ in shards]), return_inverse=True)[1]
+    back = np.concatenate([before + first for (_, _, before), first in zip(shards, shift[:-1], strict=True)]).astype(np.int32)
+    base = int(letter.max()) + 1
+    code = letter[back] * base + letter
+    code[(letter == 0) | (letter[back] == 0)] = 0
+    steps = [(letter, back)] * (length % 2) + [(code, back[back])] * (length // 2)
+    kinds = {id(letter): letter.astype(np.uint16), id(code): code.astype(np.uint16 if base <= 256 else np.int32)}
+
+    suffix, block = np.arange(len(back), dtype=np.int32), np.zeros(len(back), np.int32)
+    for codes, jump in steps:
+        before = kinds[id(codes)][suffix]
         inner = np.flatnonzero(before)
         inner = inner[np.argsort(before[inner], kind="stable")]
-        letter, old = before[inner], block[inner]
-        new = np.ones(len(inner), np.int32)
-        new[1:] = (letter[1:] != letter[:-1]) | (old[1:] != old[:-1])
-        source = np.concatenate([ends, source[inner]])
-        block = np.concatenate([np.arange(len(ends), dtype=np.int32), len(ends) - 1 + np.cumsum(new, dtype=np.int32)])
-    return source, block
+        byte, old = before[inner], block[inner]
+        new = np.ones(len(inner) + 1, bool)
+        new[1:-1] = (byte[1:] != byte[:-1]) | (old[1:] != old[:-1])
+        again = ~(new[:-1] & new[1:])
+        suffix, block = jump[suffix[inner[again]]], np.cumsum(new[:-1][again], dtype=np.int32)
+    return suffix, block
 
 
 def repeated_windows(pieces: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Block, piece and offset of every ``length``-byte string that occurs twice or more in ``pieces``."""
     half = (len(pieces) + 1) // 2
-    parts = [p for p in (pieces[:half], pieces[half:]) if p]
-    shards = [transform(p) for p in parts]
-    source, block = merge_transforms(shards, [len(p) for p in parts], length)
-    sizes = np.bincount(block)
-    piece, offset = np.empty(len(source), np.int64), np.empty(len(source), np.int64)
-    for shard, ((order, _), part) in enumerate(zip(shards, parts, strict=True)):
-        starts = np.cumsum([0, *[len(p) + 1 for p in part[:-1]]])
-        own = np.searchsorted(starts, order, "right") - 1
-        piece[source == shard], offset[source == shard] = own + shard * half, order - starts[own]
-    again = sizes[block] > 1
-    return block[again], piece[again], offset[again]
+    shards = [transform(part) for part in (pieces[:half], pieces[half:]) if part]
+    suffix, block = merge_transforms(shards, length)
+    starts = np.cumsum([0, *[len(p) + 1 for p in pieces]])
+    place = np.concatenate([order + first for (order, _, _), first in zip(shards, (0, starts[half]), strict=False)])[suffix]
+    piece = np.searchsorted(starts, place, "right") - 1
+    return block, piece, place - starts[piece]
 
 
 def _merge_pieces(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
