@@ -136,6 +136,11 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, least_words: int = 10,
     return found.mapInArrow(_verify(least_words, least_share), schema)
 
 
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose texts overlap with no benchmark item."""
+    return docs.join(find_overlaps(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+
+
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every overlap between the folder's documents and its benchmark."""
     return find_overlaps(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))

@@ -48,14 +48,15 @@ def _repeated_words(tokens: Column) -> Column:
 
 
 def base_counts(docs: DataFrame) -> DataFrame:
-    """``doc_id``, the word list and the counts that need nothing but the text itself."""
+    """``doc_id``, the whole row as ``document``, the word list, and the counts that need nothing but the text."""
     text = F.col("text")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(NOT_SPACE))
     return (
-        id_and_text(docs)
+        docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.struct("*").alias("document"))
         .withColumn("tokens", words(text))
         .select(
             "doc_id",
+            "document",
             "tokens",
             F.size("tokens").cast("long").alias("n_words"),
             F.length(F.array_join("tokens", "")).cast("long").alias("word_chars"),
@@ -119,7 +120,7 @@ def judge_quality(
     trusted_limit: int = 50_000,
     smoothing: float = 1.0,
 ) -> DataFrame:
-    """One row per row of ``docs`` with its counts, its ``score`` and whether it is ``kept``.
+    """One row per row of ``docs`` with its counts, its ``score``, whether it is ``kept``, and itself as ``document``.
 
     ``score`` is the mean, over a text's n-grams, of the log ratio between the
     n-gram's share in trusted text (documents that ``labels`` marks as good) and
@@ -129,7 +130,7 @@ def judge_quality(
 
     Null and empty texts have no words and are rejected.  Without trusted text
     every score is 0, so that only the counts decide.  Repeated rows give repeated
-    results; other columns of ``docs`` are ignored.  The only table sent to every
+    results.  The only table sent to every
     executor has ``trusted_limit`` ids at most, and the weights are ``buckets`` numbers.
     """
     weights = gram_weights(docs, labels, buckets, trusted_limit, smoothing).scalar()
@@ -144,6 +145,11 @@ def judge_quality(
     )
 
 
+def drop_rejected(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that ``judge_quality`` keeps, unchanged."""
+    return judge_quality(docs, labels).where("kept").select("document.*")
+
+
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every document of the folder by the quality rules."""
     judged = judge_quality(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
