@@ -147,7 +147,8 @@ def judge_quality(
 
 def drop_rejected(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that ``judge_quality`` keeps, unchanged."""
-    return judge_quality(docs, labels).where("kept").select("document.*")
+    # A filter would be pushed below the counts and repeat them within itself, for each word.
+    return judge_quality(docs, labels).select(F.inline(F.when(F.col("kept"), F.array("document"))))
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
