@@ -91,7 +91,8 @@ def gram_weights(docs: DataFrame, labels: DataFrame, buckets: int, trusted_limit
     trusted = F.broadcast(trusted_ids(labels, trusted_limit).withColumn("trusted", F.lit(1)))
     grams = id_and_text(docs).withColumn("tokens", words(F.col("text"))).join(trusted, "doc_id", "left")
     counts = (
-        grams.select(F.explode(gram_buckets(F.col("tokens"), buckets)).alias("bucket"), F.coalesce("trusted", F.lit(0)).alias("trusted"))
+        grams.select(F.explode_outer(gram_buckets(F.col("tokens"), buckets)).alias("bucket"), F.coalesce("trusted", F.lit(0)).alias("trusted"))
+        .where("bucket IS NOT NULL")
         .groupBy("bucket")
         .agg(F.count(F.lit(1)).alias("raw"), F.sum("trusted").alias("target"))
     )
