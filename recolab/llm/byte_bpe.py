@@ -23,7 +23,7 @@ from recolab.session import shuffle_partitions
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: Bytes of text whose words are numbered together.
-BLOCK = 8 << 20
+BLOCK = 3 << 20
 PACKED = "block long, part int, payload binary"
 
 
