@@ -22,9 +22,10 @@ def _propagate(members: DataFrame, shards: int, quotas: list[int], sizes: list[i
     """One round over ``grp, shard, n``: each group's rows ask to join the shard that holds most of it.
 
     A shard takes about as many as its quota has room for once its own leavers are
-    gone; which rows of which groups must wait is drawn anew in each round.
+    gone; which rows must wait, and which of equally good shards a group prefers, is
+    drawn anew in each round.
     """
-    home = members.groupBy("grp").agg(F.max_by("shard", F.struct("n", -F.col("shard"))).alias("target"))
+    home = members.groupBy("grp").agg(F.max_by("shard", F.struct("n", F.xxhash64("grp", "shard", F.lit(turn)))).alias("target"))
     asked = members.join(home, "grp")
     moving = asked.where("shard != target")
     arrivals = _per_shard(moving.select(F.col("target").alias("shard"), "n"), shards)
@@ -58,9 +59,9 @@ def shard_documents(docs: DataFrame, shards: int = 8, rounds: int = 4) -> DataFr
     ``slot`` numbers the rows of a shard from 0 without gaps.  Documents with equal
     texts are linked, through their text and not in pairs.  Rows start in the shard
     that the hash of their id names, then linked rows move to the shard that holds
-    most of their neighbours while it has room.  At the end, rows beyond a shard's
-    quota fill the shards that are short of rows: first rows without links, then
-    whole runs of a group, so that a group larger than a shard spreads over few.
+    most of their neighbours while it has room.  At the end the other rows fill the
+    free slots in order: first groups larger than a shard, which so spread over few
+    shards, then rows without links.  ``members`` counts the rows with the same text.
 
     Null texts count as empty, with size 1.  Repeated rows are rows of their own.
     An empty table gives an empty result.
@@ -77,25 +78,29 @@ def shard_documents(docs: DataFrame, shards: int = 8, rounds: int = 4) -> DataFr
     starts = rows.groupBy("grp", "shard").agg(F.count(F.lit(1)).alias("n"))
     total = sum(_per_shard(starts, shards))
     quotas = [total // shards + (k < total % shards) for k in range(shards)]
-    groups = starts.groupBy("grp").agg(F.sum("n").alias("all")).where("all > 1").select("grp")
-    moved = propagate_labels(starts.join(groups, "grp"), shards, quotas, rounds)
+    groups = starts.groupBy("grp").agg(F.sum("n").alias("members")).where("members > 1")
+    fitting = starts.join(groups.where(F.col("members") <= total // shards), "grp").drop("members")
+    moved = propagate_labels(fitting, shards, quotas, rounds).select("grp", F.col("start").alias("shard"), F.col("shard").alias("to"))
 
-    placed = rows.join(moved.select("grp", F.col("start").alias("shard"), F.col("shard").alias("to")), ["grp", "shard"], "left").select(
-        "doc_id", "size", "text_crc32", "grp", F.coalesce("to", "shard").alias("shard"), F.col("to").isNotNull().alias("linked")
+    placed = rows.join(moved, ["grp", "shard"], "left").join(groups, "grp", "left").select(
+        "doc_id", "size", "text_crc32", "grp", F.coalesce("to", F.lit(shards)).alias("shard"), F.coalesce("members", F.lit(1)).alias("members")
     )
-    order = [F.col("shard").asc(), F.col("linked").desc(), F.col("grp").asc(), F.col("doc_id").asc(), F.col("text_crc32").asc()]
-    ranked = global_position(placed, order, "position")
-    return _fill(ranked, shards, quotas)
+    order = [F.col("shard").asc(), F.col("members").desc(), F.col("grp").asc(), F.col("doc_id").asc(), F.col("text_crc32").asc()]
+    return _fill(global_position(placed, order, "position"), shards, quotas)
 
 
 def _fill(ranked: DataFrame, shards: int, quotas: list[int]) -> DataFrame:
-    """Send the rows beyond each quota, in order, to the free slots of the other shards."""
-    held = _per_shard(ranked.select("shard", F.lit(1).alias("n")), shards)
-    before = [sum(held[:k]) for k in range(shards)]
+    """Send the rows beyond each quota, in order, to the free slots of the shards.
+
+    Rows that have no shard yet are in one more, of quota 0.
+    """
+    quotas = [*quotas, 0]
+    held = _per_shard(ranked.select("shard", F.lit(1).alias("n")), shards + 1)
+    before = [sum(held[:k]) for k in range(shards + 1)]
     over = [max(0, h - q) for h, q in zip(held, quotas, strict=True)]
-    over_before = [sum(over[:k]) for k in range(shards)]
+    over_before = [sum(over[:k]) for k in range(shards + 1)]
     free = [max(0, q - h) for h, q in zip(held, quotas, strict=True)]
-    free_before = [sum(free[:k]) for k in range(shards)]
+    free_before = [sum(free[:k]) for k in range(shards + 1)]
 
     slot = F.col("position") - _pick(F.col("shard"), before)
     extra = slot - _pick(F.col("shard"), quotas) + _pick(F.col("shard"), over_before)
@@ -109,7 +114,7 @@ def _fill(ranked: DataFrame, shards: int, quotas: list[int]) -> DataFrame:
         F.when(surplus, target).otherwise(F.col("shard")).cast("int").alias("shard"),
         F.when(surplus, extra - _pick(target, free_before) + _pick(target, held)).otherwise(slot).cast("long").alias("slot"),
         F.lit(None).cast("int").alias("grown_shard"),
-        F.col("linked"),
+        "members",
     )
 
 
