@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from recolab.functions.text import posted_date
@@ -64,11 +64,16 @@ def k_core(
 def core_positives(reviews: DataFrame, min_user: int = 3, min_item: int = 5, max_rounds: int = 10) -> DataFrame:
     """Positive reviews with ids, reduced by the k-core, with a parsed ``posted_date``.
 
-    The result carries a stable ``row_id`` and is checkpointed, so the several
-    jobs built on it (splits, counts, samplers) see the same rows.
+    Only ids, verdict and date are carried, not the review texts.  ``row_id`` is the
+    pair with a number within its repeats, so it does not depend on partitioning.
+    The result is checkpointed, so the several jobs built on it (splits, counts,
+    samplers) see the same rows.
     """
-    core = k_core(label_interactions(reviews), min_user, min_item, max_rounds)
-    return freeze(core.withColumn("row_id", F.monotonically_increasing_id()))
+    slim = reviews.select("user_id", "item_id", "recommend", "posted")
+    core = k_core(label_interactions(slim), min_user, min_item, max_rounds)
+    repeats = Window.partitionBy("user_id", "item_id").orderBy("posted_date", "posted")
+    numbered = core.withColumn("_copy", F.row_number().over(repeats))
+    return freeze(numbered.withColumn("row_id", F.struct("user_id", "item_id", "_copy")).drop("_copy"))
 
 
 def max_playtime(ownership: DataFrame) -> DataFrame:

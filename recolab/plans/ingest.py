@@ -155,9 +155,9 @@ def ingest_explicit_ratings(spark: SparkSession, data_dir: str, out_dir: str | N
     tagged.where(F.col("reason").isNotNull()).select("user_id", "item_id", "rating", "rated_at", "reason").write.mode(
         "errorifexists"
     ).parquet(f"{out}/rejects")
-    tagged.groupBy(F.coalesce("reason", F.lit("kept")).alias("outcome")).agg(F.count(F.lit(1)).alias("rows")).write.mode(
-        "errorifexists"
-    ).parquet(f"{out}/report")
+    outcomes = tagged.groupBy(F.coalesce("reason", F.lit("kept")).alias("outcome")).agg(F.count(F.lit(1)).alias("rows"))
+    read = tagged.agg(F.lit("read").alias("outcome"), F.count(F.lit(1)).alias("rows"))
+    read.unionByName(outcomes).write.mode("errorifexists").parquet(f"{out}/report")
     tagged.unpersist()
     return spark.read.parquet(f"{out}/ratings")
 

@@ -142,6 +142,7 @@ class Prepared:
     items: DataFrame  # item_id, item_idx
     content: DataFrame  # item_idx, item_id, token_idx
     n_tokens: int
+    uniform: sampling.UniformItems  # every core item, for the draws of all epochs
 
     def part(self, name: str) -> DataFrame:
         return self.split.where(F.col("split") == name)
@@ -149,10 +150,11 @@ class Prepared:
 
 def prepare(spark: SparkSession, data_dir: str) -> Prepared:
     table, users, items = indexed_interactions(reviews_table(spark, data_dir), ownership_table(spark, data_dir))
+    users, items = freeze(users), freeze(items)
     split = freeze(leave_one_out(table))
     pairs, vocab = catalogue_vocabulary(read_table(spark, data_dir, "games"))
     content = freeze(item_tokens(items, pairs, vocab))
-    return Prepared(split, users, items, content, vocab.count())
+    return Prepared(split, users, items, content, vocab.count(), sampling.UniformItems(items))
 
 
 def epoch_rows(prep: Prepared, epoch: int, n_neg: int = 4, popular: bool = False, alpha: float = 0.75) -> DataFrame:
@@ -161,7 +163,7 @@ def epoch_rows(prep: Prepared, epoch: int, n_neg: int = 4, popular: bool = False
     if popular:
         items = sampling.WeightedItems(sampling.popularity_weights(train, alpha).select("item_id", "weight"))
     else:
-        items = sampling.UniformItems(prep.items)
+        items = prep.uniform
     drawn = sampling.sample_negatives(train, items, train, n_neg=n_neg, seed=epoch)
     negs = drawn.where(F.col("label") == 0.0).join(prep.users, "user_id").join(prep.items, "item_id")
     pos = train.select("user_idx", "item_idx", "label", "confidence")
@@ -171,7 +173,7 @@ def epoch_rows(prep: Prepared, epoch: int, n_neg: int = 4, popular: bool = False
 def epoch_triplets(prep: Prepared, epoch: int) -> DataFrame:
     """``(user_idx, pos_idx, neg_idx)`` per train positive, one unobserved item each (seed = epoch)."""
     train = prep.part("train")
-    trip = sampling.bpr_triplets(train, sampling.UniformItems(prep.items), train, seed=epoch)
+    trip = sampling.bpr_triplets(train, prep.uniform, train, seed=epoch)
     inames = prep.items.select(F.col("item_id").alias("_i"), "item_idx")
     return (
         trip.join(prep.users, "user_id")
@@ -202,7 +204,7 @@ def sampled_ranks(scored: DataFrame) -> DataFrame:
 
 
 def sampled_candidates_of(prep: Prepared, n_neg: int = 99, seed: int = 42) -> DataFrame:
-    return freeze(sampling.sampled_candidates(prep.split, sampling.UniformItems(prep.items), n_neg=n_neg, seed=seed))
+    return freeze(sampling.sampled_candidates(prep.split, prep.uniform, n_neg=n_neg, seed=seed))
 
 
 def sampled_metrics(model: ncf.NeuralModel, prep: Prepared, candidates: DataFrame, ks=KS) -> DataFrame:
@@ -257,7 +259,7 @@ def new_model(prep: Prepared, s: TrainSettings) -> ncf.NeuralModel:
 def train_ranker(prep: Prepared, s: TrainSettings, epoch_data: dict | None = None) -> tuple[ncf.NeuralModel, list[tuple]]:
     """Early-stopped training: per epoch resample (seed = epoch), train, validate NDCG@k on the validation rows.
 
-    The rate halves after 2 epochs without improvement (floor 1e-5); training
+    The rate halves at the third epoch in a row without improvement (floor 1e-5); training
     stops after ``patience`` such epochs; the strictly best epoch's model is
     returned with the history ``(epoch, lr, loss, val_hit, val_ndcg, best)``.
     ``epoch_data`` caches the sampled rows per epoch across calls.
@@ -287,7 +289,7 @@ def train_ranker(prep: Prepared, s: TrainSettings, epoch_data: dict | None = Non
         else:
             stale += 1
             plateau += 1
-            if plateau >= 2:
+            if plateau > 2:
                 lr, plateau = max(lr / 2, 1e-5), 0
             if stale >= s.patience:
                 break
@@ -429,10 +431,10 @@ def _popularity_as_gmf(prep: Prepared) -> ncf.NeuralModel:
 
 
 LEADERBOARD_MODELS = [
-    ("gmf", TrainSettings(kind="gmf", n_epochs=10, patience=3)),
-    ("mlp", TrainSettings(kind="mlp", n_epochs=10, patience=3)),
-    ("neumf", TrainSettings(kind="neumf", n_epochs=10, patience=3)),
-    ("neumf_content", TrainSettings(kind="neumf", use_content=True, n_epochs=10, patience=3)),
+    ("gmf", TrainSettings(kind="gmf")),
+    ("mlp", TrainSettings(kind="mlp")),
+    ("neumf", TrainSettings(kind="neumf")),
+    ("neumf_content", TrainSettings(kind="neumf", use_content=True)),
 ]
 
 

@@ -8,6 +8,8 @@ runs a query with the available-now trigger until the input is consumed.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,11 +17,12 @@ from recolab.functions.text import iso_month
 from recolab.sources.tables import flatten_reviews
 
 
-def review_stream(spark: SparkSession, source: str, schema, files_per_batch: int = 1) -> DataFrame:
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+def review_stream(spark: SparkSession, source: str, schema, files_per_batch: int | None = None) -> DataFrame:
+    reader = spark.readStream.schema(schema)
+    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(source)
 
 
-def start_review_ingest(spark: SparkSession, source: str, schema, out_dir: str, checkpoint: str, files_per_batch: int = 1):
+def start_review_ingest(spark: SparkSession, source: str, schema, out_dir: str, checkpoint: str, files_per_batch: int | None = None):
     """Append the flattened reviews of each new batch of source files to ``out_dir`` (exactly once)."""
     flat = flatten_reviews(review_stream(spark, source, schema, files_per_batch))
     return (
@@ -28,12 +31,13 @@ def start_review_ingest(spark: SparkSession, source: str, schema, out_dir: str,
     )
 
 
-def start_monthly_volume(spark: SparkSession, source: str, schema, out_dir: str, checkpoint: str, files_per_batch: int = 1):
+def start_monthly_volume(spark: SparkSession, source: str, schema, out_dir: str, checkpoint: str, files_per_batch: int | None = None):
     """Running count of store reviews per month; every batch writes the full updated table.
 
     No watermark is set, so rows dated years before their batch still update
     their month.  The state store in ``checkpoint`` carries the counts across
-    restarts; each batch's snapshot lands in ``out_dir/batch=<id>``.
+    restarts; each batch's snapshot lands in a folder of its own, ``out_dir/batch=<id>-<attempt>``.
+    A batch that was cut short is written again beside what it left.
     """
     rows = review_stream(spark, source, schema, files_per_batch)
     counts = rows.select(iso_month("date").alias("month")).where(F.col("month").isNotNull()).groupBy("month").agg(
@@ -41,7 +45,7 @@ def start_monthly_volume(spark: SparkSession, source: str, schema, out_dir: str,
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("errorifexists").parquet(f"{out_dir}/batch={batch_id:09d}")
+        batch.write.mode("errorifexists").parquet(f"{out_dir}/batch={batch_id:09d}-{uuid.uuid4().hex[:12]}")
 
     return (
         counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
@@ -54,7 +58,8 @@ def latest_snapshot(spark: SparkSession, out_dir: str) -> DataFrame:
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(out_dir)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    batches = sorted(s.getPath().getName() for s in fs.listStatus(path) if s.getPath().getName().startswith("batch="))
+    names = [s.getPath().getName() for s in fs.listStatus(path) if s.getPath().getName().startswith("batch=")]
+    batches = sorted(n for n in names if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{out_dir}/{n}/_SUCCESS")))
     return spark.read.parquet(f"{out_dir}/{batches[-1]}")
 
 

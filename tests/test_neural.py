@@ -114,6 +114,7 @@ def test_full_ranks_count_items_above_the_target(spark):
 
 
 def test_ranker_top_n_matches_brute_force(spark):
+    from recolab.operators.sampling import UniformItems
     from recolab.plans.neural import Prepared, ranker_top_n
 
     rng = np.random.default_rng(11)
@@ -129,11 +130,11 @@ def test_ranker_top_n_matches_brute_force(spark):
     # made-up history: user u has reviewed items u and u + 1
     seen = [(f"u{u}", f"g{i}", u, i, "train") for u in range(n_users) for i in (u, u + 1)]
     split = spark.createDataFrame(seen, "user_id string, item_id string, user_idx long, item_idx long, split string")
+    games = spark.createDataFrame([(f"g{i}", i) for i in range(n_items)], "item_id string, item_idx long")
     prep = Prepared(
         split,
         spark.createDataFrame([(f"u{u}", u) for u in range(n_users)], "user_id string, user_idx long"),
-        spark.createDataFrame([(f"g{i}", i) for i in range(n_items)], "item_id string, item_idx long"),
-        content, 3,
+        games, content, 3, UniformItems(games),
     )
     got = {(r["user_id"], r["rank"]): r["item_id"] for r in ranker_top_n(model, prep, n=3).collect()}
     C = np.zeros((n_items, 3))
