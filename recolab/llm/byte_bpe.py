@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -15,8 +16,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recolab.llm.tables import id_and_text, read_table, write_table
-from recolab.llm.texts import SliceHash, groups, text_bytes
+from recolab.llm.tables import id_and_text, read_table
+from recolab.llm.texts import SliceHash, text_bytes
 from recolab.session import shuffle_partitions
 
 #: The split pattern that the vocabulary was trained with.
@@ -117,12 +118,12 @@ def _encode_words(ranks: dict[bytes, int]) -> Callable[[Iterator[pa.RecordBatch]
 
 def _reassemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Put the ids of each block's words where the words stood."""
-    for table in groups(batches, ["block"]):
-        for rows in _runs(table.column("block").to_numpy()):
-            payloads = [_unpack(p) for p in table.column("payload").slice(rows.start, len(rows)).to_pylist()]
-            known, doc_ids, counts, words = (np.frombuffer(x, t) for x, t in zip(payloads[0], (bool, np.int64, np.int64, np.uint32), strict=True))
-            lengths = np.concatenate([np.zeros(0, np.int64), *[np.frombuffer(p[0], np.uint32).astype(np.int64) for p in payloads[1:]]])
-            ids = np.concatenate([np.zeros(0, np.uint32), *[np.frombuffer(p[1], np.uint32) for p in payloads[1:]]])
+    for batch in batches:
+        for texts, coded in zip(batch.column("payload"), batch.column("coded"), strict=True):
+            known, doc_ids, counts, words = (np.frombuffer(x, t) for x, t in zip(_unpack(texts.as_py()), (bool, np.int64, np.int64, np.uint32), strict=True))
+            parts = [_unpack(c["payload"]) for c in sorted(coded.as_py() or [], key=lambda c: c["part"])]
+            lengths = np.concatenate([np.zeros(0, np.int64), *[np.frombuffer(p[0], np.uint32).astype(np.int64) for p in parts]])
+            ids = np.concatenate([np.zeros(0, np.uint32), *[np.frombuffer(p[1], np.uint32) for p in parts]])
             starts = np.cumsum(lengths) - lengths
             word_ends = np.concatenate([[0], np.cumsum(counts)])
             out = []
@@ -132,10 +133,11 @@ def _reassemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(doc_ids, mask=~known), pa.array(out, pa.binary())], ["doc_id", "ids"])
 
 
-def _runs(values: np.ndarray) -> Iterator[range]:
-    cuts = [0, *(np.flatnonzero(np.diff(values)) + 1).tolist(), len(values)]
-    for a, b in zip(cuts[:-1], cuts[1:], strict=True):
-        yield range(a, b)
+def _write_blocks(packed: DataFrame, parts: int) -> DataFrame:
+    """A table of the warehouse, bucketed by block, so that the texts need no shuffle to meet their words' ids."""
+    name = f"text_blocks_{uuid.uuid4().hex}"
+    packed.write.format("parquet").option("compression", "zstd").bucketBy(parts, "block").saveAsTable(name)
+    return packed.sparkSession.table(name)
 
 
 def encode_documents(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
@@ -150,10 +152,10 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """
     spark = docs.sparkSession
     parts = shuffle_partitions(spark)
-    packed = write_table(id_and_text(docs).mapInArrow(_explode_words(parts), PACKED), "words")
+    packed = _write_blocks(id_and_text(docs).mapInArrow(_explode_words(parts), PACKED), parts)
     words = packed.where("part >= 0").repartition(parts, "part").sortWithinPartitions("part")
-    coded = words.mapInArrow(_encode_words(ranks), PACKED)
-    blocks = packed.where("part < 0").unionByName(coded).repartition(parts, "block").sortWithinPartitions("block", "part")
+    coded = words.mapInArrow(_encode_words(ranks), PACKED).groupBy("block").agg(F.collect_list(F.struct("part", "payload")).alias("coded"))
+    blocks = packed.where("part < 0").join(coded.hint("shuffle_hash"), "block", "left").select("payload", "coded")
     return blocks.mapInArrow(_reassemble, "doc_id long, ids binary")
 
 
