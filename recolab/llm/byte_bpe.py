@@ -24,7 +24,7 @@ from recolab.session import shuffle_partitions
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: Bytes of text whose words are numbered together.
-BLOCK = 3 << 20
+BLOCK = 4 << 20
 PACKED = "block long, part int, payload binary"
 
 
@@ -37,7 +37,7 @@ def read_ranks(path: str) -> dict[bytes, int]:
 def _pack(*arrays: np.ndarray | bytes) -> bytes:
     parts = [a if isinstance(a, bytes) else a.tobytes() for a in arrays]
     head = np.array([len(arrays), *map(len, parts)], np.int64).tobytes()
-    return zstandard.ZstdCompressor(level=3).compress(head + b"".join(parts))
+    return zstandard.ZstdCompressor(level=9).compress(head + b"".join(parts))
 
 
 def _unpack(payload: bytes) -> list[memoryview]:
