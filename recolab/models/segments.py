@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recolab.operators.features import Standardiser
+
 # Centroid tables up to this many values (k × dimensions) are inlined into the assignment expression.
 MAX_INLINE_CENTROID_VALUES = 200_000
 
@@ -12,7 +14,8 @@ MAX_INLINE_CENTROID_VALUES = 200_000
 def fit_segments(features: DataFrame, k: int = 30, starts: int = 10, seed: int = 42, max_iter: int = 50) -> tuple[DataFrame, DataFrame]:
     """Best of ``starts`` MLlib k-means runs (lowest training cost), seeds seed..seed+starts−1.
 
-    The runs share one cached feature table.  Returns
+    The runs share one cached feature table.  With fewer than ``k`` distinct
+    points there are fewer segments.  Returns
     ``(centroids(segment, center), runs(start, seed, cost))``.
     """
     from pyspark.ml.clustering import KMeans
@@ -20,8 +23,6 @@ def fit_segments(features: DataFrame, k: int = 30, starts: int = 10, seed: int =
 
     spark = features.sparkSession
     points = features.where(F.col("features").isNotNull()).select(array_to_vector("features").alias("v")).cache()
-    # k-means needs at least k distinct points; with fewer, every distinct point is its own segment.
-    k = max(1, min(k, points.select(F.col("v").cast("string")).distinct().count()))
     best, runs = None, []
     for s in range(starts):
         model = KMeans(k=k, seed=seed + s, featuresCol="v", maxIter=max_iter, initMode="k-means||").fit(points)
@@ -76,5 +77,14 @@ def segment_sizes(assigned: DataFrame) -> DataFrame:
     )
 
 
-def save_segments(spark: SparkSession, centroids: DataFrame, path: str) -> None:
+def save_segments(centroids: DataFrame, scaler: Standardiser, path: str) -> None:
+    """Write the centroids and the feature scaler, which together place a new user."""
     centroids.write.mode("errorifexists").parquet(f"{path}/centroids")
+    scaler_rows = centroids.sparkSession.createDataFrame(scaler.rows(), "dim int, feature string, mean double, std double")
+    scaler_rows.write.mode("errorifexists").parquet(f"{path}/scaler")
+
+
+def load_segments(spark: SparkSession, path: str) -> tuple[DataFrame, Standardiser]:
+    """The centroids and the scaler that ``save_segments`` wrote."""
+    rows = spark.read.parquet(f"{path}/scaler").orderBy("dim").collect()
+    return spark.read.parquet(f"{path}/centroids"), Standardiser([r["mean"] for r in rows], [r["std"] for r in rows])

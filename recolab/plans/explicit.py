@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from recolab.functions.codes import GENRES, genre_list
 from recolab.functions.hashing import seeded_hash
 from recolab.models.mf import MFModel, fit_biased_mf as _fit_mf, load_mf, save_mf
-from recolab.models.segments import assign_segments, fit_segments as _fit_segments, segment_sizes
+from recolab.models.segments import assign_segments, fit_segments as _fit_segments, load_segments, save_segments, segment_sizes
 from recolab.operators import features as FE
 from recolab.operators import metrics as M
 from recolab.operators.blocked import blocked_top_n, mf_genre_boost_scorer, mf_scorer
@@ -226,16 +226,21 @@ def model_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = No
     a = model.score(pairs, out_col="p0")
     both = loaded.score(a, out_col="p1")
     diff = both.agg(F.count(F.lit(1)), F.max(F.abs(F.col("p0") - F.col("p1")))).first()
-    feats, _ = _features(spark, data_dir)
-    centroids, _ = _fit_segments(feats, k=8, starts=2, seed=42)
-    centroids.write.mode("errorifexists").parquet(f"{out}/segments")
-    back = spark.read.parquet(f"{out}/segments")
+    feats, scaler = _features(spark, data_dir)
+    centroids, _ = _fit_segments(feats, k=30, starts=10, seed=42)
+    save_segments(centroids, scaler, f"{out}/segments")
+    back, scaler_back = load_segments(spark, f"{out}/segments")
     s0 = assign_segments(feats, centroids).select("user_id", F.col("segment").alias("s0"))
     s1 = assign_segments(feats, back).select("user_id", F.col("segment").alias("s1"))
+    profiles = new_user_profiles(spark, data_dir)
+    p0 = assign_segments(FE.encode_cold_users(profiles, scaler), centroids).select("profile_id", F.col("segment").alias("s0"))
+    p1 = assign_segments(FE.encode_cold_users(profiles, scaler_back), back).select("profile_id", F.col("segment").alias("s1"))
+    new_moved = p0.join(p1, "profile_id").where(~F.col("s0").eqNullSafe(F.col("s1"))).count()
     moved = s0.join(s1, "user_id").where(F.col("s0") != F.col("s1")).count()
     rows = [
         ("mf_pairs_scored", float(diff[0])), ("mf_max_abs_difference", float(diff[1] or 0.0)),
         ("mf_mu_difference", abs(model.mu - loaded.mu)), ("segment_users_moved", float(moved)),
+        ("new_users_moved", float(new_moved)),
     ]
     return spark.createDataFrame(rows, "check string, value double")
 

@@ -265,7 +265,3 @@ def sampled_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out item plus 99 seeded unseen core items per test user."""
     core, split = _split(spark, data_dir)
     return sampling.sampled_candidates(split, sampling.UniformItems(core), n_neg=99, seed=42)
-
-
-def read_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "user_reviews")
