@@ -138,10 +138,11 @@ def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     out = []
     for name, key in specs:
         df = read_table(spark, data_dir, name)
-        scalar = [c for c in df.columns if c not in ("genres", "tags", "specs")]
+        scalar = [F.col(c).cast("string") for c in df.columns if c not in ("genres", "tags", "specs")]
+        whole = F.sha2(F.to_json(F.array(*scalar)), 256)  # a digest, so that no review text is shuffled
         out.append(df.agg(
             F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows"),
-            (F.count(F.lit(1)) - F.count_distinct(F.struct(*scalar))).alias("surplus_rows"),
+            (F.count(F.lit(1)) - F.count_distinct(whole)).alias("surplus_rows"),
             (F.count(F.lit(1)) - F.count_distinct(F.struct(*key))).alias("surplus_keys"),
         ))
     return _union(out)
