@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from recolab.llm.tables import id_and_text, read_table, write_table
 from recolab.llm.texts import BASE, chunks, mix, word_hashes
 
-#: Token positions that a seed compares (1) or ignores (0).
-MASKS = ("11101011", "110110101", "1101000111")
+#: Token positions that a seed compares (1) or ignores (0).  However three of 13 words or four of 16 are exchanged, one of these fits between them.
+MASKS = ("111011", "1100001011", "111100001", "11111")
+#: Words of the shortest item that is looked for; shorter ones are common phrases.
+SHORTEST_ITEM = 8
 #: Bits of the filter of benchmark seeds that every task gets: 2 MB, however large the benchmark is.
 FILTER_BITS = 24
 WORD_BYTES = np.array([chr(b).isalnum() if b < 128 else True for b in range(256)])
@@ -76,12 +78,18 @@ def _filter(seeds: DataFrame) -> np.ndarray:
     return bits
 
 
-def best_overlap(equal: np.ndarray) -> tuple[int, int]:
-    """Start and end of the stretch with the most equal words less different ones."""
-    sums = np.concatenate([[0], np.cumsum(np.where(equal, 1, -1))])
-    low = np.minimum.accumulate(sums)
-    end = int(np.argmax(sums - low))
-    return int(np.argmin(sums[: end + 1])), end
+def best_overlap(equal: np.ndarray, least_share: float) -> tuple[int, int]:
+    """Start and end of the stretch with the most equal words, among all in which they make up ``least_share``.
+
+    Equal words score ``1 - least_share`` and different ones ``-least_share``, so that such a stretch has a sum of 0 or more.
+    """
+    sums = np.concatenate([[0], np.cumsum(equal - least_share)])
+    # For each end, the first start whose sum is no higher gives the longest stretch.
+    starts = np.searchsorted(-np.minimum.accumulate(sums), -sums - 1e-9)
+    same = np.concatenate([[0], np.cumsum(equal)])
+    end = int(np.argmax(same - same[starts]))
+    inside = np.flatnonzero(equal[starts[end] : end]) + starts[end]
+    return (int(inside[0]), int(inside[-1]) + 1) if len(inside) else (0, 0)
 
 
 def _verify(least_words: int, least_share: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -98,9 +106,9 @@ def _verify(least_words: int, least_share: float) -> Callable[[Iterator[pa.Recor
                         item, shift = np.frombuffer(hit["words"], np.uint64), hit["shift"]
                         a, b = max(0, -shift), min(len(item), len(own) - shift)
                         equal = own[a + shift : b + shift] == item[a:b]
-                        start, end = best_overlap(equal)
+                        start, end = best_overlap(equal, least_share)
                         same = int(equal[start:end].sum())
-                        if same >= min(least_words, len(item)) and same >= least_share * (end - start) and same > best.get(hit["item_id"], (0,))[0]:
+                        if len(item) >= SHORTEST_ITEM and same >= min(least_words, len(item)) and same > best.get(hit["item_id"], (0,))[0]:
                             best[hit["item_id"]] = (same, len(item), a + start + shift, a + end + shift)
                     out += [(ids[text], item, *found) for item, found in best.items()]
             columns = list(zip(*out, strict=True)) if out else [[]] * 6

@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from recolab.llm.decontamination import drop_contaminated, find_overlaps
+from recolab.llm.decontamination import best_overlap, drop_contaminated, find_overlaps
 from recolab.llm.importance_sampling import importance_weights, resample
 from recolab.llm.license_scan import find_notices
 from recolab.llm.quality_rules import drop_rejected, judge_quality
@@ -26,6 +26,28 @@ def test_benchmark_passages_are_found_with_exchanged_words(spark, documents):
     assert find_overlaps(docs, benchmark.limit(0)).count() == 0
 
 
+def exchanged(text, places):
+    return " ".join(f"other{i}" if i in places else w for i, w in enumerate(text.split()))
+
+
+def test_overlaps_are_found_however_words_are_exchanged(spark, documents):
+    item = prose(31, 25)
+    clustered, scattered = exchanged(item, range(12, 21)), exchanged(item, range(3, 31, 4))
+    apart = exchanged(item, {*range(6, 10), *range(16, 31)})
+    rows = [(1, clustered), (2, scattered), (3, apart), (4, exchanged(item, range(2, 31, 3)))]
+    found = {r.doc_id: (r.n_matched, r.first_word, r.end_word) for r in find_overlaps(documents(rows), spark.createDataFrame([(1, item)], "item_id long, text string")).collect()}
+    assert found == {1: (12, 0, 12), 2: (24, 0, 31), 3: (12, 0, 16)}
+
+
+def test_best_overlap_matches_all_stretches():
+    draw = np.random.default_rng(5)
+    for _ in range(200):
+        equal = draw.random(30) < 0.65
+        most = max(equal[a:b].sum() for a in range(30) for b in range(a, 31) if equal[a:b].sum() >= 0.75 * (b - a))
+        start, end = best_overlap(equal, 0.75)
+        assert equal[start:end].sum() == most >= 0.75 * (end - start)
+
+
 def test_licence_notices_have_places_and_coverage(documents):
     notice = "Released under the MIT License."
     rows = [(1, f"É {prose(20, 30)}\n{notice}\n"), (2, "released under THE, MIT\nlicense"), (3, prose(100, 31)), (4, None), (5, "Licensed under CC BY-NC 4.0.")]
