@@ -62,6 +62,16 @@ def test_lines_keep_their_first_copy(documents):
     assert drop_repeated_lines(documents([])).count() == 0
 
 
+def test_near_lines_of_a_common_template_are_all_found(documents):
+    draw, template = random.Random(8), prose(14, 9)
+    own = [" ".join("".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(4)) for _ in range(1500)]
+    lines = [f"{template} {o}" for o in own]
+    copies = [f"{line[:-1]}#" for line in lines[:300]]
+    freed = {r.doc_id: r.n_removed for r in drop_repeated_lines(documents(enumerate(lines + copies))).collect()}
+    assert sum(freed[i] for i in range(1500)) == 0
+    assert sum(freed[i] for i in range(1500, 1800)) >= 297
+
+
 def test_near_duplicates_match_exact_comparison(documents):
     base = prose(200, 7)
     rows = [(10, base), (11, base), (12, changed(base, 100)), (13, changed(base, 60)), (14, changed(base, 12)), (15, prose(200, 8))]
