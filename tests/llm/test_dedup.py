@@ -72,6 +72,12 @@ def test_near_lines_of_a_common_template_are_all_found(documents):
     assert sum(freed[i] for i in range(1500, 1800)) >= 297
 
 
+def test_short_lines_are_compared_too(documents):
+    lines = ["Subscribe newsletter today!", "Subscribe newsletter today.", "Read more here!", "Read more here.", "Read less", "abcdefgh", "abcdefghi", "abcd", "abce"]
+    freed = {r.doc_id: r.n_removed for r in drop_repeated_lines(documents(enumerate(lines))).collect()}
+    assert sorted(i for i, n in freed.items() if n) == [1, 3, 6]
+
+
 def test_near_duplicates_match_exact_comparison(documents):
     base = prose(200, 7)
     rows = [(10, base), (11, base), (12, changed(base, 100)), (13, changed(base, 60)), (14, changed(base, 12)), (15, prose(200, 8))]
