@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -17,35 +18,47 @@ from recolab.llm.texts import chunks, word_hashes
 FUZZY_LENGTH = 5
 #: Words on either side of a term that make up its context.
 CONTEXT = 8
-LETTERS = np.array([chr(b).isalnum() if b < 128 else True for b in range(256)])
-#: Bytes that open or close a quotation: the ASCII quote, and the last bytes of its typographic forms.
-QUOTES = (b'"', "“".encode(), "”".encode(), "„".encode(), "«".encode(), "»".encode())
+#: Characters that open or close a quotation.
+QUOTES = '"“”„«»'
 FEATURES = ("abuse", "misspelt", "quoted", "crowded", "strength")
 
 
+@cache
+def _letters() -> np.ndarray:
+    """Whether each code point is a letter or a digit; all others end a word."""
+    return np.array([chr(c).isalnum() for c in range(0x110000)])
+
+
+def _code_points(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """UTF-8 texts as code points, and where each text begins among them."""
+    before = np.concatenate([[0], np.cumsum(data & 0xC0 != 0x80)])
+    return np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32), before[at]
+
+
 def levenshtein_trie(terms: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """One automaton for all words within an edit of a term: byte classes, steps, and what each state accepts.
+    """One automaton for all words within an edit of a term: character classes, steps, and what each state accepts.
 
     Its states are sets of (trie node, edits used): the Levenshtein automaton of the
     word being read, run over the trie of the terms.  State 0 is dead and 1 the
     start.  ``accepts`` has the term's number and the edits: ``2 * term + edits``, or -1.
+    Characters from the last class on are in no term.
     """
     children: list[dict[int, int]] = [{}]
     ends: dict[int, int] = {}
     fuzzy: list[bool] = [False]
     for number, term in enumerate(terms):
         node = 0
-        for byte in term.encode():
-            if byte not in children[node]:
-                children[node][byte] = len(children)
+        for code in map(ord, term):
+            if code not in children[node]:
+                children[node][code] = len(children)
                 children.append({})
                 fuzzy.append(False)
             fuzzy[node] |= len(term) >= FUZZY_LENGTH
-            node = children[node][byte]
+            node = children[node][code]
         fuzzy[node] |= len(term) >= FUZZY_LENGTH
         ends[node] = number
-    used = sorted({b for node in children for b in node})
-    classes = np.zeros(256, np.int64)
+    used = sorted({c for node in children for c in node})
+    classes = np.zeros(max(used, default=0) + 2, np.int64)
     classes[used] = np.arange(1, len(used) + 1)
 
     def closed(states: set[tuple[int, int]]) -> frozenset[tuple[int, int]]:
@@ -54,11 +67,11 @@ def levenshtein_trie(terms: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarr
         every = states | more
         return frozenset(s for s in every if not s[1] or (s[0], 0) not in every)
 
-    def step(states: frozenset[tuple[int, int]], byte: int | None) -> frozenset[tuple[int, int]]:
+    def step(states: frozenset[tuple[int, int]], code: int | None) -> frozenset[tuple[int, int]]:
         after = set()
         for node, edits in states:
-            if byte in children[node]:
-                after.add((children[node][byte], edits))
+            if code in children[node]:
+                after.add((children[node][code], edits))
             if not edits and fuzzy[node]:
                 after.add((node, 1))
                 after |= {(child, 1) for child in children[node].values() if fuzzy[child]}
@@ -72,8 +85,8 @@ def levenshtein_trie(terms: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarr
     numbers, todo, table, accepts = {frozenset(): 0, start: 1}, [frozenset(), start], [], []
     for states in todo:  # grows while it is read
         row = []
-        for byte in [None, *used]:
-            after = step(states, byte)
+        for code in [None, *used]:
+            after = step(states, code)
             if after not in numbers:
                 numbers[after] = len(todo)
                 todo.append(after)
@@ -89,7 +102,7 @@ def match_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, automato
     found = np.full(len(starts), -1, np.int32)
     alive, state, at = np.arange(len(starts)), np.ones(len(starts), np.int32), starts.copy()
     while len(alive):
-        state = table[state, classes[data[at]]]
+        state = table[state, classes[np.minimum(data[at], len(classes) - 1)]]
         at = at + 1
         over = at >= ends[alive]
         found[alive[over]] = accepts[state[over]]
@@ -98,9 +111,9 @@ def match_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, automato
     return found
 
 
-def _inside_quotes(text: bytes, at: int) -> bool:
+def _inside_quotes(text: str, at: int) -> bool:
     """Whether an odd number of quotation marks stands before ``at`` in its line."""
-    line = text[text.rfind(b"\n", 0, at) + 1 : at]
+    line = text[text.rfind("\n", 0, at) + 1 : at]
     return sum(line.count(q) for q in QUOTES) % 2 == 1
 
 
@@ -111,13 +124,14 @@ def _describe(automaton: tuple[np.ndarray, np.ndarray, np.ndarray], strengths: n
         for batch in batches:
             out = np.zeros((len(batch), len(FEATURES)))
             for first, _, data, at in chunks(pc.utf8_lower(batch.column("text"))):
-                _, starts, ends, begins = word_hashes(data, at, LETTERS)
+                data, at = _code_points(data, at)
+                _, starts, ends, begins = word_hashes(data, at, _letters())
                 found = match_words(data, starts, ends, automaton)
                 hits = np.flatnonzero(found >= 0)
                 owner = np.searchsorted(begins, hits, "right") - 1
                 for text in np.unique(owner):
                     own = hits[owner == text]
-                    whole = data[at[text] : at[text + 1]].tobytes()
+                    whole = data[at[text] : at[text + 1]].tobytes().decode("utf-32-le")
                     quoted = np.array([_inside_quotes(whole, int(starts[h] - at[text])) for h in own])
                     edits = found[own] % 2 == 1
                     abuse = own[~quoted]

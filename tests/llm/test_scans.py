@@ -87,6 +87,16 @@ def test_toxicity_learns_terms_from_labels(documents, labels):
     assert {r.predicted for r in score_toxicity(docs, labels([])).collect()} == {0}
 
 
+def test_toxic_terms_are_found_beside_any_mark_and_with_accents(documents, labels):
+    # Made-up insults, so that the lexicon must come from the labels.
+    rows = [(i, f"{prose(30, i)} {'you grobnak' if i % 3 == 0 else ''}") for i in range(240)]
+    marked = [(900, "“grobnak”"), (901, "«grobnak»"), (902, "grobnak—now"), (903, "a gróbnak…"), (904, "é grobnak’s")]
+    found = {r.doc_id: r for r in score_toxicity(documents(rows + marked), labels([(i, 1, int(i % 3 == 0)) for i, _ in rows])).collect()}
+    assert [(found[i].abuse > 0, found[i].misspelt > 0, found[i].quoted > 0) for i, _ in marked] == [
+        (False, False, True), (False, False, True), (True, False, False), (False, True, False), (True, False, False)
+    ]
+
+
 def test_quality_counts_match_plain_python(documents, labels):
     again = prose(9, 40)
     texts = [None, "", "  \n ", prose(25, 41), f"{again} x {again}", " ".join(["spam"] * 40), "a | b # c\n\na | b # c\nd", f"{prose(40, 42)} é z"]
