@@ -6,8 +6,9 @@ import datetime
 from collections import Counter
 from itertools import combinations
 
+from recolab.models.popularity import popularity_model, popularity_order
 from recolab.operators import similarity
-from recolab.operators.similarity import item_overlaps, owner_order, similar_items
+from recolab.operators.similarity import item_overlaps, numbered_items, similar_items
 from recolab.plans.backtest import backtest_popularity_lists
 from recolab.plans.ownership import lists_from_neighbours
 from recolab.session import freeze
@@ -27,10 +28,10 @@ def test_pairs_of_a_huge_library_are_shared_out_and_all_counted(spark):
     size = 2 * similarity.LIBRARY + 7
     libraries = {"huge": [f"g{i}" for i in range(size)], "few": ["g1", "g2", "g3"], "one": ["g4"]}
     owned = _owned(spark, libraries)
-    order = freeze(owner_order(owned))
-    place = {r.item_id: r.grank for r in order.collect()}
-    found = {(r.a, r.b): r.common for r in item_overlaps(owned, order).where("common > 1").collect()}
-    assert item_overlaps(owned, order).count() == size * (size - 1) // 2
+    items = numbered_items(owned)
+    place = {r.item_id: r.place for r in items.collect()}
+    found = {(r.a, r.b): r.common for r in item_overlaps(owned, items).where("common > 1").collect()}
+    assert item_overlaps(owned, items).count() == size * (size - 1) // 2
     wanted = Counter(tuple(sorted((place[x], place[y]))) for items in libraries.values() for x, y in combinations(items, 2))
     assert found == {pair: n for pair, n in wanted.items() if n > 1}
 
@@ -38,9 +39,9 @@ def test_pairs_of_a_huge_library_are_shared_out_and_all_counted(spark):
 def test_lists_are_filled_up_by_popularity(spark):
     owned = _owned(spark, {"a": ["x", "y"], "b": ["x", "y", "z"], "c": ["w"], "d": ["w"], "e": ["x"]})
     users = spark.createDataFrame([("e",), ("nothing",), ("b",)], "user_id string")
-    order = freeze(owner_order(owned))
+    order = freeze(popularity_order(popularity_model(owned)))
     lists = {}
-    for r in sorted(lists_from_neighbours(users, owned, order, similar_items(owned, order), n=2).collect(), key=lambda r: r.rank):
+    for r in sorted(lists_from_neighbours(users, owned, order, similar_items(owned), n=2).collect(), key=lambda r: r.rank):
         lists.setdefault(r.user_id, []).append((r.item_id, round(r.score, 6)))
     assert lists["e"] == [("y", 0.666667), ("z", 0.333333)]
     assert lists["nothing"] == [("x", 0.0), ("w", 0.0)]
