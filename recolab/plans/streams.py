@@ -7,7 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from recolab.plans.profiling import MONTHLY_VOLUME_SQL
 from recolab.plans.cleaning import FLATTEN_REVIEWS_SQL
 from recolab.session import fresh_dir
-from recolab.streaming.jobs import drain, latest_snapshot, start_monthly_volume, start_review_ingest
+from recolab.streaming.jobs import (
+    current_ratings,
+    drain,
+    latest_snapshot,
+    start_current_ratings,
+    start_monthly_volume,
+    start_rating_quarantine,
+    start_review_ingest,
+)
 from recolab.sources.tables import read_table
 
 
@@ -32,5 +40,28 @@ def stream_monthly_volume(spark: SparkSession, data_dir: str, run_dir: str | Non
     return latest_snapshot(spark, f"{root}/snapshots")
 
 
+def stream_current_ratings(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Each user's current rating of each film, kept up to date from the rating stream.
+
+    Late, repeated and revised ratings may come in any order.  Rows without a rating
+    from 1 to 5 go to ``quarantine`` in the run's folder.  Calling the job again with the same ``run_dir`` reads
+    only what is new.
+    """
+    root = run_dir or fresh_dir(spark, "stream_current_ratings")
+    source, schema = _source(data_dir, "ratings"), read_table(spark, data_dir, "ratings").schema
+    running = [
+        start_current_ratings(spark, source, schema, f"{root}/changes", f"{root}/checkpoint"),
+        start_rating_quarantine(spark, source, schema, f"{root}/quarantine", f"{root}/quarantine-checkpoint"),
+    ]
+    for query in running:
+        drain(query)
+    changed = "user_id long, item_id long, last struct<rated_at: long, rating: int>"
+    return current_ratings(spark.read.schema(changed).parquet(f"{root}/changes"))
+
+
+STREAM_CURRENT_RATINGS_SQL = (
+    "SELECT user_id, item_id, rating, rated_at FROM (SELECT *, row_number() OVER (PARTITION BY user_id, item_id ORDER BY rated_at DESC, rating DESC) AS place "
+    "FROM ratings WHERE rating BETWEEN 1 AND 5 AND user_id IS NOT NULL AND item_id IS NOT NULL AND rated_at IS NOT NULL) WHERE place = 1"
+)
 STREAM_REVIEW_INGEST_SQL = FLATTEN_REVIEWS_SQL
 STREAM_MONTHLY_VOLUME_SQL = MONTHLY_VOLUME_SQL

@@ -7,7 +7,15 @@ import tempfile
 
 from recolab.sources.jsonlines import decode_json_lines, decode_with_literals
 from recolab.sources.tables import flatten_reviews
-from recolab.streaming.jobs import drain, start_monthly_volume, start_review_ingest
+from recolab.streaming.jobs import (
+    current_ratings,
+    drain,
+    latest_snapshot,
+    start_current_ratings,
+    start_monthly_volume,
+    start_rating_quarantine,
+    start_review_ingest,
+)
 
 REVIEW_SCHEMA = (
     "user_id string, reviews array<struct<funny:string, posted:string, last_edited:string, item_id:string, "
@@ -51,12 +59,37 @@ def test_monthly_counts_keep_late_rows_across_restarts(spark):
     drain(start_monthly_volume(spark, os.path.join(src, "part=*"), schema, out, ckpt))
     late.write.parquet(os.path.join(src, "part=1"))
     drain(start_monthly_volume(spark, os.path.join(src, "part=*"), schema, out, ckpt))
-    from recolab.streaming.jobs import latest_snapshot
-
     got = {str(r["month"]): r["reviews"] for r in latest_snapshot(spark, out).collect()}
     assert got == {"2017-05-01": 3, "2013-01-01": 1}
 
 
+def test_current_ratings_last_across_stops_in_any_order(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    src = os.path.join(root, "src")
+    # made-up ratings: revised, repeated, late, tied, and some that are none
+    parts = [
+        [(1, 10, 4, 100), (1, 10, 4, 100), (1, 11, 3, 50), (2, 10, None, 70), (2, 11, 0, 70)],
+        [(1, 10, 2, 300), (1, 11, 5, 20), (2, 10, 1, 60), (3, 10, 9, 10)],
+        [(1, 10, 5, 200), (1, 10, 2, 300), (1, 11, 4, 50), (1, 10, None, 900)],
+    ]
+    schema = "user_id long, item_id long, rating int, rated_at long"
+    whole = {(1, 10): (2, 300), (1, 11): (4, 50), (2, 10): (1, 60)}
+    for name, order in (("a", [0, 1, 2]), ("b", [2, 1, 0])):
+        out = os.path.join(root, name)
+        for k in order:
+            spark.createDataFrame(parts[k], schema).coalesce(1).write.parquet(os.path.join(src, name, f"part={k}"))
+            glob = os.path.join(src, name, "part=*")
+            drain(start_current_ratings(spark, glob, spark.createDataFrame([], schema).schema, f"{out}/changes", f"{out}/c1"))
+            drain(start_rating_quarantine(spark, glob, spark.createDataFrame([], schema).schema, f"{out}/bad", f"{out}/c2"))
+        found = {(r.user_id, r.item_id): (r.rating, r.rated_at) for r in current_ratings(spark.read.parquet(f"{out}/changes")).collect()}
+        assert found == whole
+        assert sorted(r.rated_at for r in spark.read.parquet(f"{out}/bad").collect()) == [10, 70, 70, 900]
+
+
+def test_no_snapshot_before_the_first_batch(spark):
+    assert latest_snapshot(spark, os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "none")).count() == 0
+
+
 def test_feed_lines_decode_as_json_literal_or_reject(spark):
     # made-up feed lines: JSON, a Python literal, a blank line and a cut-short line
     lines = spark.createDataFrame(
