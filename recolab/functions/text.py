@@ -20,7 +20,7 @@ MONTH_ABBREVIATIONS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "
 # Price texts (after removing '$' and ',', trimming and lower-casing) that mean zero.
 FREE_PRICE_TEXTS = ["free", "free to play", "none", "nan", ""]
 
-_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 
 
 def _c(col: Column | str) -> Column:

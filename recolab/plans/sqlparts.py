@@ -40,7 +40,7 @@ def price_numeric_sql(expr: str) -> str:
     return (
         f"(CASE WHEN {s} IS NULL THEN NULL "
         f"WHEN lower({s}) IN ('free', 'free to play', 'none', 'nan', '') THEN 0.0 "
-        f"WHEN regexp_matches({s}, '^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)$') THEN CAST({s} AS DOUBLE) END)"
+        f"WHEN regexp_matches({s}, '^[+-]?[0-9]+(\\.[0-9]+)?$') THEN CAST({s} AS DOUBLE) END)"
     )
 
 

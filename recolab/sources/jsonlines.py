@@ -56,7 +56,9 @@ def _parse(col: F.Column, schema: str) -> tuple[F.Column, F.Column]:
     parsed = F.from_json(col, _with_corrupt(schema), JSON_OPTIONS)
     trimmed = F.regexp_replace(col, r"^\s+|\s+$", "")
     looks_like_object = trimmed.startswith("{") & trimmed.endswith("}")
-    ok = parsed.isNotNull() & parsed["_corrupt"].isNull() & F.coalesce(looks_like_object, F.lit(False))
+    # ``from_json`` stops after the first value; as a list with one more element, a line with text after it shows.
+    alone = F.json_array_length(F.concat(F.lit("["), col, F.lit(",0]"))) == 2
+    ok = parsed.isNotNull() & parsed["_corrupt"].isNull() & F.coalesce(looks_like_object & alone, F.lit(False))
     return parsed, ok
 
 

@@ -19,11 +19,11 @@ from recolab.operators.splits import leave_one_out, stratified_split
 
 
 def test_price_texts(spark):
-    df = spark.createDataFrame([("$1,299.50",), ("Free To Play",), ("",), ("Demo",), (None,), (" FREE ",), ("1d",)], "price string")
+    df = spark.createDataFrame([("$1,299.50",), ("Free To Play",), ("",), ("Demo",), (None,), (" FREE ",), ("1d",), (".99",), ("5.",), ("-3.5",)], "price string")
     got = [r[0] for r in df.select(T.price_numeric("price")).collect()]
-    assert got == [1299.5, 0.0, 0.0, None, None, 0.0, None]
+    assert got == [1299.5, 0.0, 0.0, None, None, 0.0, None, None, None, -3.5]
     free = [r[0] for r in df.select(T.is_free(T.price_numeric("price"))).collect()]
-    assert free == [False, True, True, False, False, True, False]
+    assert free == [False, True, True, False, False, True, False, False, False, False]
 
 
 def test_list_texts(spark):

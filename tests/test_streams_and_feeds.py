@@ -94,15 +94,15 @@ def test_feed_lines_decode_as_json_literal_or_reject(spark):
     # made-up feed lines: JSON, a Python literal, a blank line and a cut-short line
     lines = spark.createDataFrame(
         [(1, '{"bundle_id": "7", "items": [{"b": 1, "a": "x"}]}'), (2, "{'bundle_id': '8', 'ok': True, 'items': None}"),
-         (3, "   "), (4, '{"bundle_id": "9", "items": [')],
+         (3, "   "), (4, '{"bundle_id": "9", "items": ['), (5, '{"bundle_id": "1"}{"x": 2}'), (6, '{"bundle_id": "1"},{"x": 2}'), (7, '{"bundle_id": "1"} 5}')],
         "line_no long, line string",
     )
     schema = "bundle_id string, items string"
     first = {r["line_no"]: r["ok"] for r in decode_json_lines(lines, schema).collect()}
-    assert first == {1: True, 2: False, 4: False}
+    assert first == {1: True} | dict.fromkeys([2, 4, 5, 6, 7], False)
     both = {r["line_no"]: (r["how"], r["record"]["bundle_id"] if r["record"] else None, r["record"]["items"] if r["record"] else None)
             for r in decode_with_literals(lines, schema).collect()}
-    assert both == {1: ("json", "7", '[{"b":1,"a":"x"}]'), 2: ("literal", "8", None), 4: ("reject", None, None)}
+    assert both == {1: ("json", "7", '[{"b":1,"a":"x"}]'), 2: ("literal", "8", None), } | dict.fromkeys([4, 5, 6, 7], ("reject", None, None))
 
 
 def test_bundle_items_match_a_python_decoding(spark, sf001):
