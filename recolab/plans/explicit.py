@@ -18,7 +18,8 @@ from recolab.models.mf import MFModel, fit_biased_mf as _fit_mf, load_mf, save_m
 from recolab.models.segments import assign_segments, fit_segments as _fit_segments, load_segments, save_segments, segment_sizes
 from recolab.operators import features as FE
 from recolab.operators import metrics as M
-from recolab.operators.blocked import blocked_top_n, mf_genre_boost_scorer, mf_scorer
+from recolab.operators.blocked import mf_genre_boost_scorer, mf_scorer
+from recolab.operators.bounded import bounded_top_n, mf_bound, mf_genre_boost_bound
 from recolab.operators.recommend import attach_titles
 from recolab.operators.splits import kfold_split as _kfold, stratified_split as _stratified
 from recolab.session import freeze, fresh_dir
@@ -263,11 +264,12 @@ def recommend_lists(spark: SparkSession, model: MFModel, users: DataFrame, seen:
     u = users.select("user_id").distinct().join(model.users, "user_id", "left").fillna(0.0, ["bias"])
     items = movies.select("item_id").distinct().join(model.items, "item_id", "left").fillna(0.0, ["bias"])
     if beta <= 0:
-        return blocked_top_n(u, items, seen, mf_scorer(model.mu), ["bias", "factors"], ["bias", "factors"], n=n)
+        return bounded_top_n(u, items, seen, mf_scorer(model.mu), mf_bound(model.mu), ["bias", "factors"], ["bias", "factors"], n=n)
     pref = FE.preference_vectors(ratings, movies)
     u = u.join(pref, "user_id", "left").withColumn("pref", F.coalesce("pref", F.array(*[F.lit(0.0)] * len(GENRES))))
     items = _genre_items(movies, items)
-    return blocked_top_n(u, items, seen, mf_genre_boost_scorer(model.mu, beta), ["bias", "factors", "pref"], ["bias", "factors", "genres", "genre_count"], n=n)
+    scorer, bound = mf_genre_boost_scorer(model.mu, beta), mf_genre_boost_bound(model.mu, beta)
+    return bounded_top_n(u, items, seen, scorer, bound, ["bias", "factors", "pref"], ["bias", "factors", "genres", "genre_count"], n=n)
 
 
 def rerank_hit_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
