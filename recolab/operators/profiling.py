@@ -1,16 +1,19 @@
 """Profiling aggregates: summaries, quantiles, histograms, outliers, correlations, group percentiles.
 
-Quantiles are exact (``percentile``, linear interpolation at p·(n−1)) unless a
+Quantiles are exact (linear interpolation at p·(n−1)) unless a
 function says otherwise; every summary is one aggregation with partial
 (map-side) aggregation, so a skewed group never holds its rows in one task.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recolab.operators.indexing import global_running_sum
+from recolab.session import freeze
 
 
 def describe(df: DataFrame, value: Column, group_cols: list[str] | None = None) -> DataFrame:
@@ -30,11 +33,40 @@ def describe(df: DataFrame, value: Column, group_cols: list[str] | None = None)
     return base.groupBy(*group_cols).agg(*aggs) if group_cols else base.agg(*aggs)
 
 
-def quantile_row(df: DataFrame, value: Column, name: str, ps: tuple[float, ...] = (0.5, 0.9, 0.99)) -> DataFrame:
-    """One row: metric name, exact quantiles p50/p90/p99 and max."""
-    x = value.cast("double")
-    cols = [F.percentile(x, p).alias(f"p{int(round(p * 100))}") for p in ps]
-    return df.where(value.isNotNull()).agg(F.lit(name).alias("metric"), *cols, F.max(x).alias("max"))
+def quantiles_by_selection(values: DataFrame, ps: tuple[float, ...] = (0.5, 0.9, 0.99), bins: int = 1024) -> DataFrame:
+    """``metric``, exact quantiles ``p50``, ``p90``, … and ``max`` of each metric in ``metric, v``; nulls are left out.
+
+    Equal to ``percentile``, but no task holds all different values.  A quantile lies
+    between two values whose places in the order are known.  Their range is cut into ``bins``,
+    counts show the bin that holds each, and the next pass cuts only these bins, until one value is left.
+    """
+    counted = freeze(values.where(F.col("v").isNotNull()).groupBy("metric", F.col("v").cast("double").alias("v")).agg(F.count(F.lit(1)).alias("n")))
+    sizes = counted.groupBy("metric").agg(F.sum("n"), F.min("v"), F.max("v")).collect()
+    # What is known of the value at each wanted place: its range, and how many values stand before that.
+    ranges = {(m, place): (lo, hi, 0) for m, n, lo, hi in sizes for p in ps for place in (math.floor(p * (n - 1)), math.ceil(p * (n - 1)))}
+    while wide := {key: r for key, r in ranges.items() if r[0] < r[1]}:
+        spans = sorted({(m, lo, hi) for (m, _), (lo, hi, _) in wide.items()})
+        cut = F.array(*[F.struct(F.lit(k).alias("k"), F.lit(m).alias("m"), F.lit(lo).alias("lo"), F.lit(hi).alias("hi")) for k, (m, lo, hi) in enumerate(spans)])
+        inside = F.filter(cut, lambda s: (s["m"] == F.col("metric")) & F.col("v").between(s["lo"], s["hi"]))
+        share = (F.col("v") - F.col("s.lo")) / (F.col("s.hi") - F.col("s.lo"))
+        binned = counted.select("v", "n", F.explode(inside).alias("s")).groupBy("s.k", F.floor(share * bins).alias("bin"))
+        found: dict[int, list] = {}
+        for row in binned.agg(F.sum("n").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).orderBy("k", "bin").collect():
+            found.setdefault(row["k"], []).append(row)
+        for (m, place), (lo, hi, before) in wide.items():
+            for row in found[spans.index((m, lo, hi))]:
+                if place < before + row["n"]:
+                    ranges[m, place] = row["lo"], row["hi"], before
+                    break
+                before += row["n"]
+
+    def at(m: str, place: float) -> float:
+        low, high = math.floor(place), math.ceil(place)
+        return ranges[m, low][0] if low == high else (high - place) * ranges[m, low][0] + (place - low) * ranges[m, high][0]
+
+    rows = [(m, *[at(m, p * (n - 1)) for p in ps], hi) for m, n, _, hi in sizes]
+    names = [f"p{round(p * 100)}" for p in ps] + ["max"]
+    return values.sparkSession.createDataFrame(rows, "metric string, " + ", ".join(f"{c} double" for c in names))
 
 
 def histogram(df: DataFrame, value: Column, name: str, bins: int = 50) -> DataFrame:

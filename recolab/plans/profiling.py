@@ -257,14 +257,12 @@ def activity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """p50, p90, p99 and max of reviews per user, reviews per item and mean playtime per user."""
     reviews = reviews_table(spark, data_dir).where(F.col("item_id").isNotNull())
     own = ownership_table(spark, data_dir)
-    per_user = reviews.groupBy("user_id").agg(F.count(F.lit(1)).alias("v"))
-    per_item = reviews.groupBy("item_id").agg(F.count(F.lit(1)).alias("v"))
-    play = own.groupBy("user_id").agg(F.avg("playtime_forever").alias("v"))
-    return _union([
-        P.quantile_row(per_user, F.col("v"), "reviews_per_user"),
-        P.quantile_row(per_item, F.col("v"), "reviews_per_item"),
-        P.quantile_row(play, F.col("v"), "mean_playtime_per_user"),
-    ])
+    measured = {
+        "reviews_per_user": reviews.groupBy("user_id").agg(F.count(F.lit(1)).alias("v")),
+        "reviews_per_item": reviews.groupBy("item_id").agg(F.count(F.lit(1)).alias("v")),
+        "mean_playtime_per_user": own.groupBy("user_id").agg(F.avg("playtime_forever").alias("v")),
+    }
+    return P.quantiles_by_selection(_union([df.select(F.lit(name).alias("metric"), F.col("v").cast("double").alias("v")) for name, df in measured.items()]))
 
 
 ACTIVITY_QUANTILES_SQL = (

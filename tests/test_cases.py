@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -83,6 +84,16 @@ def test_iqr_fences(spark):
     assert (r["q1"], r["q3"], r["lower"], r["upper"], r["n_outliers"]) == (1.75, 4.75, -2.75, 9.25, 1)
 
 
+def test_selected_quantiles_equal_percentile(spark):
+    draw = random.Random(4)
+    rows = [("heavy", draw.paretovariate(0.3)) for _ in range(3000)] + [("few", float(draw.randrange(4))) for _ in range(501)]
+    rows += [("one", -2.5), ("one", None), ("none", None), ("wide", -1e300), ("wide", 0.0), ("wide", 5e-324), ("wide", 1e300)]
+    values = spark.createDataFrame(rows, "metric string, v double")
+    found = {r.metric: tuple(r)[1:] for r in P.quantiles_by_selection(values, ps=(0.01, 0.5, 0.99), bins=16).collect()}
+    wanted = values.groupBy("metric").agg(*[F.percentile("v", p) for p in (0.01, 0.5, 0.99)], F.max("v")).where("metric != 'none'").collect()
+    assert found == {r[0]: tuple(r)[1:] for r in wanted}
+
+
 def test_average_rank_in_group(spark):
     df = spark.createDataFrame([("g", 10.0), ("g", 20.0), ("g", 20.0), ("g", 30.0), ("g", None)], "g string, v double")
     got = sorted((r["v"] is None, r["pct"]) for r in P.average_rank_in_group(df, "g", "v").collect())
