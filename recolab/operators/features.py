@@ -42,7 +42,7 @@ def preference_vectors(ratings: DataFrame, movies: DataFrame, genres: list[str]
 
 @dataclass
 class Standardiser:
-    """Per-feature mean and population std; a constant feature scales to 0."""
+    """Per-feature mean and population std; a constant feature is only shifted."""
 
     means: list[float]
     stds: list[float]
@@ -51,7 +51,7 @@ class Standardiser:
         parts = []
         for d, (m, s) in enumerate(zip(self.means, self.stds)):
             x = raw[d]
-            parts.append(F.lit(0.0) if not s else (x - F.lit(m)) / F.lit(s))
+            parts.append((x - F.lit(m)) / F.lit(s or 1.0))
         return F.array(*parts)
 
     def rows(self) -> list[tuple[int, str, float, float]]:

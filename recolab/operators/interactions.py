@@ -61,8 +61,8 @@ def k_core(
     return interactions.join(pairs.select(user_col, item_col), [user_col, item_col], "left_semi")
 
 
-def core_positives(reviews: DataFrame, min_user: int = 3, min_item: int = 5, max_rounds: int = 10) -> DataFrame:
-    """Positive reviews with ids, reduced by the k-core, with a parsed ``posted_date``.
+def core_interactions(reviews: DataFrame, include_negative: bool = False, min_user: int = 3, min_item: int = 5, max_rounds: int = 10) -> DataFrame:
+    """Labelled reviews with ids, reduced by the k-core, with a parsed ``posted_date``; positives only by default.
 
     Only ids, verdict and date are carried, not the review texts.  ``row_id`` is the
     pair with a number within its repeats, so it does not depend on partitioning.
@@ -70,12 +70,17 @@ def core_positives(reviews: DataFrame, min_user: int = 3, min_item: int = 5, max
     samplers) see the same rows.
     """
     slim = reviews.select("user_id", "item_id", "recommend", "posted")
-    core = k_core(label_interactions(slim), min_user, min_item, max_rounds)
-    repeats = Window.partitionBy("user_id", "item_id").orderBy("posted_date", "posted")
+    core = k_core(label_interactions(slim, include_negative), min_user, min_item, max_rounds)
+    repeats = Window.partitionBy("user_id", "item_id").orderBy("posted_date", "posted", "label")
     numbered = core.withColumn("_copy", F.row_number().over(repeats))
     return freeze(numbered.withColumn("row_id", F.struct("user_id", "item_id", "_copy")).drop("_copy"))
 
 
+def core_positives(reviews: DataFrame, min_user: int = 3, min_item: int = 5, max_rounds: int = 10) -> DataFrame:
+    """:func:`core_interactions` of the positive reviews."""
+    return core_interactions(reviews, False, min_user, min_item, max_rounds)
+
+
 def max_playtime(ownership: DataFrame) -> DataFrame:
     """Largest ``playtime_forever`` per (user, item): one row per pair, so joins never multiply rows."""
     return ownership.groupBy("user_id", "item_id").agg(F.max("playtime_forever").alias("minutes"))

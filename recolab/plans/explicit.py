@@ -350,6 +350,17 @@ def segment_item_scores(ratings: DataFrame, assignments: DataFrame) -> DataFrame
     ).where(F.col("base").isNotNull())
 
 
+def place_profiles(profiles: DataFrame, model_dir: str) -> DataFrame:
+    """``profile_id, segment, distance``: the nearest saved segment of each new profile, from the tables of ``save_segments`` alone.
+
+    So a profile gets the same answer alone, among others, or in a later session.
+    Profiles without an age, occupation or known gender have neither segment nor distance.
+    """
+    centroids, scaler = load_segments(profiles.sparkSession, model_dir)
+    placed = assign_segments(FE.encode_cold_users(profiles, scaler), centroids)
+    return placed.select("profile_id", "segment", F.sqrt("distance").alias("distance"))
+
+
 def recommend_cold(profiles: DataFrame, centroids: DataFrame, ratings: DataFrame, assignments: DataFrame, movies: DataFrame, n: int = 10) -> DataFrame:
     """Top ``n`` films per encoded profile from its nearest segment, +0.5 for any liked genre.
 

@@ -9,6 +9,7 @@ evaluated with full-catalogue and sampled leave-one-out ranks.
 from __future__ import annotations
 
 import random
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -256,13 +257,16 @@ def new_model(prep: Prepared, s: TrainSettings) -> ncf.NeuralModel:
     return ncf.init_model(prep.users, prep.items, shape, seed=s.seed, content=prep.content)
 
 
-def train_ranker(prep: Prepared, s: TrainSettings, epoch_data: dict | None = None) -> tuple[ncf.NeuralModel, list[tuple]]:
+def train_ranker(
+    prep: Prepared, s: TrainSettings, epoch_data: dict | None = None, make_rows: Callable[[int], DataFrame] | None = None
+) -> tuple[ncf.NeuralModel, list[tuple]]:
     """Early-stopped training: per epoch resample (seed = epoch), train, validate NDCG@k on the validation rows.
 
     The rate halves at the third epoch in a row without improvement (floor 1e-5); training
     stops after ``patience`` such epochs; the strictly best epoch's model is
     returned with the history ``(epoch, lr, loss, val_hit, val_ndcg, best)``.
-    ``epoch_data`` caches the sampled rows per epoch across calls.
+    ``epoch_data`` caches the sampled rows per epoch across calls; ``make_rows`` gives an
+    epoch's rows in place of the usual draws.
     """
     model = new_model(prep, s)
     best, best_ndcg, stale, plateau, lr = model, -1.0, 0, 0, s.lr
@@ -270,7 +274,9 @@ def train_ranker(prep: Prepared, s: TrainSettings, epoch_data: dict | None = Non
     for epoch in range(s.n_epochs):
         key = (s.loss, s.n_neg, s.popular_negatives, epoch)
         rows = epoch_data.get(key) if epoch_data is not None else None
-        if rows is None:
+        if make_rows is not None:
+            rows = freeze(make_rows(epoch))
+        elif rows is None:
             rows = epoch_triplets(prep, epoch) if s.loss == "bpr" else epoch_rows(prep, epoch, s.n_neg, s.popular_negatives)
             rows = freeze(rows)
             if epoch_data is not None:
