@@ -9,7 +9,7 @@ from __future__ import annotations
 import random
 import statistics
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recolab.functions.codes import GENRES, genre_list
@@ -147,41 +147,45 @@ def cross_validate_mf(spark: SparkSession, data_dir: str, k: int = 5) -> DataFra
     return spark.createDataFrame(rows, "fold int, n long, rmse double, mae double, rmse_std_pop double, rmse_std_sample double")
 
 
+#: Iterations that a trial gets at most in each round of the search; the last round runs them all.
+SEARCH_ROUNDS = (3, 10, None)
+
+
 def tune_mf(spark: SparkSession, data_dir: str, trials: int = 30, folds: int = 3, seed: int = 42, parallelism: int = 4) -> DataFrame:
-    """Seeded random search over rank, iterations and regularisation; each trial scored by k-fold CV RMSE.
+    """Seeded search over 20-200 factors, 10-50 iterations and both regularisations, by k-fold cross-validated RMSE.
 
-    All trials share one fold assignment.  Trials are independent Spark jobs,
-    run ``parallelism`` at a time.  Returns
-    every trial ranked by mean CV RMSE (rank 1 is the pick).
+    Every trial is scored after a few iterations; the best third goes on with more,
+    and the best third of these runs to the end, so that long fits are spent on good settings only.
+    All trials share one fold assignment and run ``parallelism`` at a time.  Returns every
+    trial, those that got furthest first, then by error (rank 1 is the pick), with the
+    ``iterations`` that its error was measured after.
     """
     from concurrent.futures import ThreadPoolExecutor
 
     ratings = _valid_ratings(spark, data_dir, domain_only=True)
-    # Every trial is scored on the same folds, so trials differ only in their settings.
     folded = freeze(_kfold(ratings, folds, seed=seed))
     rng = random.Random(seed)
-    settings = [
-        {
-            "rank": rng.randint(2, 20),
-            "max_iter": rng.randint(5, 15),
-            "reg": 10 ** rng.uniform(-2, 0.5),
-            "bias_reg": 10 ** rng.uniform(0, 1.5),
-            "bias_iterations": 2,
-        }
-        for _ in range(trials)
-    ]
+    settings = {
+        t: {"rank": rng.randint(20, 200), "max_iter": rng.randint(10, 50), "reg": 10 ** rng.uniform(-2, 0.5), "bias_reg": 10 ** rng.uniform(0, 1.5)}
+        for t in range(trials)
+    }
 
-    def run(t: int):
-        params = settings[t]
+    def run(t: int, most: int | None) -> tuple:
+        params = settings[t] | {"max_iter": min(settings[t]["max_iter"], most or settings[t]["max_iter"])}
         errs = _fold_errors(ratings, folds, params, seed=seed + t, folded=folded)
-        return (t, params["rank"], params["max_iter"], params["reg"], params["bias_reg"],
-                statistics.fmean(e[2] for e in errs), statistics.fmean(e[3] for e in errs))
+        return t, params["rank"], params["max_iter"], params["reg"], params["bias_reg"], statistics.fmean(e[2] for e in errs), statistics.fmean(e[3] for e in errs)
 
+    left, scored = list(settings), {}
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        rows = list(pool.map(run, range(trials)))
-    rows.sort(key=lambda r: (r[5], r[0]))
-    ranked = [(i + 1,) + r for i, r in enumerate(rows)]
-    return spark.createDataFrame(ranked, "rank int, trial int, factors int, iterations int, reg double, bias_reg double, cv_rmse double, cv_mae double")
+        for turn, most in enumerate(SEARCH_ROUNDS, 1):
+            found = sorted(pool.map(lambda t, most=most: run(t, most), left), key=lambda r: (r[5], r[0]))
+            scored |= {r[0]: (turn, *r) for r in found}
+            left = [r[0] for r in found[: max(1, len(found) // 3)]]
+    ranked = sorted(scored.values(), key=lambda r: (-r[0], r[6], r[1]))
+    return spark.createDataFrame(
+        [(n, *r) for n, r in enumerate(ranked, 1)],
+        "rank int, rounds int, trial int, factors int, iterations int, reg double, bias_reg double, cv_rmse double, cv_mae double",
+    )
 
 
 def train_explicit_recommender(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -310,8 +314,6 @@ def genre_popular(ratings: DataFrame, movies: DataFrame, liked: list[str], n: in
     )
     ranked = films.join(stats, "item_id").where(F.col("n_ratings") >= min_ratings)
     top = ranked.orderBy(F.col("mean_rating").desc(), F.col("n_ratings").desc(), F.col("item_id").asc()).limit(n)
-    from pyspark.sql import Window
-
     w = Window.orderBy(F.col("mean_rating").desc(), F.col("n_ratings").desc(), F.col("item_id").asc())
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "item_id", "title", "mean_rating", "n_ratings")
 
@@ -361,27 +363,38 @@ def place_profiles(profiles: DataFrame, model_dir: str) -> DataFrame:
     return placed.select("profile_id", "segment", F.sqrt("distance").alias("distance"))
 
 
+#: Stands for all films among the genres.
+ANY_GENRE = ""
+
+
+def segment_shelves(scores: DataFrame, films: DataFrame, n: int) -> DataFrame:
+    """``segment, genre, item_id, title, base, support, genres``: the best ``n`` films of each segment, overall and in each genre."""
+    listed = scores.join(films, "item_id").withColumn("genre", F.explode(F.array_distinct(F.concat(F.array(F.lit(ANY_GENRE)), "genres"))))
+    best = Window.partitionBy("segment", "genre").orderBy(F.col("base").desc(), F.col("support").desc(), "item_id")
+    return listed.withColumn("place", F.row_number().over(best)).where(F.col("place") <= n).drop("place")
+
+
 def recommend_cold(profiles: DataFrame, centroids: DataFrame, ratings: DataFrame, assignments: DataFrame, movies: DataFrame, n: int = 10) -> DataFrame:
     """Top ``n`` films per encoded profile from its nearest segment, +0.5 for any liked genre.
 
-    Profiles sharing a segment and a liked-genre set share one ranking, so the
-    work grows with distinct (segment, liked set) pairs, not with profiles.
-    Profiles without features, or whose segment rated nothing, are left for
-    the genre fallback.
+    A film on the list is among the best ``n`` of its segment, or of a liked genre
+    there: all films before it on such a shelf would stand before it on the list too.
+    So only these short shelves are merged, once for each segment and set of liked genres.
+    Profiles without features, or whose segment rated nothing, are left for the genre fallback.
     """
-    from pyspark.sql import Window
-
     placed = assign_segments(profiles.where("known"), centroids)
-    keys = placed.select("segment", "liked_genres").distinct()
-    scores = segment_item_scores(ratings, assignments)
-    films = movies.select("item_id", "title", genre_list("genres").alias("_g"))
-    cand = keys.join(scores, "segment").join(films, "item_id")
-    boost = F.when(F.arrays_overlap("_g", "liked_genres"), F.lit(LIKED_BOOST)).otherwise(F.lit(0.0))
-    cand = cand.withColumn("score", F.col("base") + boost)
-    w = Window.partitionBy("segment", "liked_genres").orderBy(F.col("score").desc(), F.col("support").desc(), F.col("item_id").asc())
-    ranked = cand.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
-    return placed.select("profile_id", "segment", "liked_genres").join(ranked, ["segment", "liked_genres"]).select(
-        "profile_id", F.col("rank").cast("int"), "item_id", "title", "score", F.col("support").cast("long"), "segment"
+    films = movies.select("item_id", "title", genre_list("genres").alias("genres"))
+    shelves = segment_shelves(segment_item_scores(ratings, assignments), films, n)
+    liked = F.coalesce("liked_genres", F.array().cast("array<string>"))
+    keys = placed.select("segment", "liked_genres").distinct().withColumn("genre", F.explode(F.array_distinct(F.concat(F.array(F.lit(ANY_GENRE)), liked))))
+    merged = keys.join(shelves, ["segment", "genre"]).dropDuplicates(["segment", "liked_genres", "item_id"])
+    boost = F.when(F.arrays_overlap("genres", liked), F.lit(LIKED_BOOST)).otherwise(F.lit(0.0))
+    best = Window.partitionBy("segment", "liked_genres").orderBy(F.col("score").desc(), F.col("support").desc(), "item_id")
+    ranked = merged.withColumn("score", F.col("base") + boost).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n)
+    lists = ranked.select("segment", F.col("liked_genres").alias("_liked"), "rank", "item_id", "title", "score", "support")
+    same = (F.col("p.segment") == F.col("l.segment")) & F.col("p.liked_genres").eqNullSafe(F.col("l._liked"))
+    return placed.alias("p").join(lists.alias("l"), same).select(
+        "profile_id", F.col("rank").cast("int"), "item_id", "title", "score", F.col("support").cast("long"), "p.segment"
     )
 
 
@@ -411,8 +424,6 @@ def genre_fallback_lists(ratings: DataFrame, movies: DataFrame, liked_sets: Data
     Sets are exploded to genres and equi-joined with the films' genres; the
     empty set (all films qualify) is handled as its own small branch.
     """
-    from pyspark.sql import Window
-
     stats = ratings.where(F.col("rating").isNotNull()).groupBy("item_id").agg(
         F.avg(F.col("rating").cast("double")).alias("mean_rating"), F.count(F.lit(1)).alias("n_ratings")
     ).where(F.col("n_ratings") >= FALLBACK_MIN_RATINGS)

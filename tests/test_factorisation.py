@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from recolab.models.mf import fit_biased_mf
 from recolab.operators.metrics import rating_error
+from recolab.plans.explicit import tune_mf
 
 
 def _planted(spark, text_ids: bool):
@@ -36,3 +39,11 @@ def test_fit_beats_the_mean_and_the_biases(spark, text_ids):
     assert rmse_f < rmse_b < mean_rmse
     assert full.users.count() == 60 and full.items.count() == 40
     assert full.users.where(F.size("factors") != 4).count() == 0
+
+
+def test_search_spends_iterations_on_good_settings(spark, data_root):
+    rows = tune_mf(spark, os.path.join(data_root, "sf0.001"), trials=6, folds=2).collect()
+    assert [r["rank"] for r in rows] == [1, 2, 3, 4, 5, 6]
+    assert [r.rounds for r in rows] == [3, 2, 1, 1, 1, 1]
+    assert all(20 <= r.factors <= 200 for r in rows) and rows[0].iterations >= 10 and rows[-1].iterations == 3
+    assert [r.cv_rmse for r in rows[2:]] == sorted(r.cv_rmse for r in rows[2:])
