@@ -534,6 +534,32 @@ def interaction_features(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+_FEATURES = (
+    REVIEWS + ", " + OWNERSHIP + ",\n"
+    "play AS (SELECT user_id, item_id, max(playtime_forever) AS m FROM ownership GROUP BY ALL),\n"
+    "rows AS (SELECT r.user_id, r.item_id, CAST(r.recommend AS DOUBLE) AS label, p.m AS minutes, ln(1 + coalesce(p.m, 0)) AS log_playtime, "
+    + text_length_sql("r.review") + " AS review_len, " + helpful_votes_sql("r.helpful") + " AS helpful_votes "
+    "FROM reviews r LEFT JOIN play p ON p.user_id = r.user_id AND p.item_id = r.item_id),\n"
+    "ranked AS (SELECT *, count(minutes) OVER (PARTITION BY item_id) AS n, count(*) OVER (PARTITION BY item_id, minutes) AS tied, "
+    "rank() OVER (PARTITION BY item_id ORDER BY minutes NULLS LAST) AS first FROM rows),\n"
+    "feats AS (SELECT user_id, item_id, label, log_playtime, CASE WHEN minutes IS NOT NULL THEN (first + (tied - 1) / 2.0) / n END AS playtime_pct, "
+    "count(*) OVER (PARTITION BY user_id) AS user_activity, CASE WHEN item_id IS NOT NULL THEN count(*) OVER (PARTITION BY item_id) END AS item_popularity, "
+    "review_len, helpful_votes FROM ranked)"
+)
+INTERACTION_FEATURES_SQL = (
+    "WITH " + _FEATURES + ",\ncat AS (SELECT id, " + price_numeric_sql("price") + " AS price_numeric, CAST(" + release_year_sql("release_date")
+    + " AS INTEGER) AS release_year FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY price DESC NULLS LAST, release_date DESC NULLS LAST) AS k "
+    "FROM games WHERE id IS NOT NULL) WHERE k = 1)\n"
+    "SELECT f.*, price_numeric, CASE WHEN id IS NOT NULL THEN coalesce(price_numeric = 0, false) END AS is_free, release_year FROM feats f LEFT JOIN cat c ON c.id = f.item_id"
+)
+_FEATURE_NAMES = ["label", "log_playtime", "playtime_pct", "user_activity", "item_popularity", "review_len", "helpful_votes"]
+CORRELATION_MATRIX_SQL = "WITH " + _FEATURES + "\n" + " UNION ALL ".join(
+    f"SELECT '{a}' AS a, '{b}' AS b, count(*) AS n, CASE WHEN stddev_pop({a}) > 0 AND stddev_pop({b}) > 0 THEN corr({a}, {b}) END AS r "
+    f"FROM feats WHERE {a} IS NOT NULL AND {b} IS NOT NULL"
+    for k, a in enumerate(_FEATURE_NAMES) for b in _FEATURE_NAMES[k + 1 :]
+)
+
+
 # ---------------------------------------------------------------- coverage, rates, profiles
 
 def key_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -576,6 +602,14 @@ def positive_rate_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+POSITIVE_RATE_BY_GENRE_SQL = (
+    "WITH " + REVIEWS + ",\ntagged AS (SELECT DISTINCT id, regexp_replace(replace(replace(g, '&amp;', '&'), '&#39;', chr(39)), '^\\s+|\\s+$', '', 'g') AS genre "
+    "FROM (SELECT id, UNNEST(genres) AS g FROM games WHERE id IS NOT NULL))\n"
+    "SELECT genre, count(*) AS reviews, avg(CAST(recommend AS DOUBLE)) AS positive_rate FROM reviews r JOIN tagged t ON t.id = r.item_id "
+    "WHERE recommend IS NOT NULL AND genre <> '' GROUP BY genre"
+)
+
+
 def positive_rate_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommend rate of reviews per month of posting (undated reviews left out)."""
     rv = reviews_table(spark, data_dir).where(F.col("recommend").isNotNull())
