@@ -13,35 +13,79 @@ from pyspark.sql import DataFrame, SparkSession
 from recolab.llm.tables import id_and_text, read_table
 from recolab.llm.texts import SliceHash, chunks
 
-#: Notices by licence, as authors commonly write them.
-TEMPLATES = {
+#: How notices name each licence; the longer name of two that fit is taken.
+NAMES = {
+    "MIT": ["the MIT License", "the MIT/X11 License"],
+    "ISC": ["the ISC License"],
+    "Apache": ["the Apache License"],
+    "Apache-2.0": ["the Apache License, Version 2.0", "the Apache 2.0 License"],
+    "BSD": ["the BSD License"],
+    "BSD-2-Clause": ["the BSD 2-Clause License", "the Simplified BSD License"],
+    "BSD-3-Clause": ["the BSD 3-Clause License", "the New BSD License"],
+    "GPL": ["the GPL License", "the GNU GPL", "the GNU General Public License"],
+    "GPL-2.0": ["the GNU General Public License, version 2", "the GPLv2 License", "the GPL 2.0 License"],
+    "GPL-3.0": ["the GNU General Public License, version 3", "the GPLv3 License", "the GPL 3.0 License"],
+    "LGPL": ["the LGPL License", "the GNU LGPL", "the GNU Lesser General Public License"],
+    "LGPL-2.1": ["the GNU Lesser General Public License, version 2.1", "the LGPL 2.1 License"],
+    "LGPL-3.0": ["the GNU Lesser General Public License, version 3", "the LGPL 3.0 License"],
+    "AGPL": ["the AGPL License", "the GNU AGPL", "the GNU Affero General Public License"],
+    "AGPL-3.0": ["the GNU Affero General Public License, version 3", "the AGPL 3.0 License"],
+    "MPL-2.0": ["the Mozilla Public License, version 2.0", "the MPL 2.0 License"],
+    "EPL-2.0": ["the Eclipse Public License, version 2.0", "the EPL 2.0 License"],
+    "BSL-1.0": ["the Boost Software License, version 1.0"],
+    "Zlib": ["the zlib License"],
+    "Unlicense": ["the Unlicense License", "the terms of the Unlicense"],
+    "CC0-1.0": ["CC0 1.0 Universal", "the CC0 1.0 License"],
+    "CC-BY-4.0": ["CC BY 4.0", "a Creative Commons Attribution 4.0 International License"],
+    "CC-BY-SA-4.0": ["CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"],
+    "CC-BY-NC-4.0": ["CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0 International License"],
+    "CC-BY-ND-4.0": ["CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives 4.0 International License"],
+    "CC-BY-NC-SA-4.0": ["CC BY-NC-SA 4.0", "a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License"],
+    "CC-BY-NC-ND-4.0": ["CC BY-NC-ND 4.0", "a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License"],
+}
+PHRASES = ["Licensed under {}.", "Released under {}.", "Distributed under {}.", "This work is licensed under {}."]
+_GNU = "you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+#: Passages of the licences' own texts, and the notices that they ask for.
+PASSAGES = {
     "MIT": [
-        "Released under the MIT License.",
-        "Licensed under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         "documentation files, to deal in the Software without restriction, including without limitation the rights to use, "
         "copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software",
     ],
+    "ISC": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    ],
     "Apache-2.0": [
-        "Licensed under the Apache License, Version 2.0.",
         "you may not use this file except in compliance with the License. You may obtain a copy of the License at "
         "http://www.apache.org/licenses/LICENSE-2.0",
     ],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the "
-        "Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
-    ],
     "BSD": [
-        "Released under the BSD License.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
         "following conditions are met",
     ],
+    "GPL-2.0": [_GNU.format("General Public License", 2)],
+    "GPL-3.0": [_GNU.format("General Public License", 3)],
+    "LGPL-2.1": [_GNU.format("Lesser General Public License", 2.1)],
+    "LGPL-3.0": [_GNU.format("Lesser General Public License", 3)],
+    "AGPL-3.0": [_GNU.format("Affero General Public License", 3)],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
+    "Unlicense": [
+        "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish, use, "
+        "compile, sell, or distribute this software, either in source code form or as a compiled binary, for any purpose",
+    ],
+    "Zlib": [
+        "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held "
+        "liable for any damages arising from the use of this software.",
+    ],
+    "CC0-1.0": ["has waived all copyright and related or neighboring rights to this work"],
 }
+TEMPLATES = {name: [p.format(form) for form in forms for p in PHRASES] + PASSAGES.get(name, []) for name, forms in NAMES.items()}
+#: Words that tell licences apart: a notice has those of its template and no others, however well the rest fits.
+TELLING = frozenset(
+    "mit isc apache bsd gnu gpl gplv2 gplv3 lgpl agpl general lesser affero library mozilla mpl eclipse epl boost zlib unlicense "
+    "cc cc0 by sa nc nd creative attribution sharealike noncommercial noderivatives simplified new clause 0 1 2 3 4 5".split()
+)
 #: Letters and digits in a fingerprint, and fingerprints of which the smallest is kept.
 GRAM, WINDOW = 10, 6
 #: Words by which a document's wording may drift from the template's.
@@ -107,6 +151,7 @@ class Index:
     def __init__(self, templates: dict[str, list[str]]):
         self.names = [name for name, texts in templates.items() for _ in texts]
         self.tokens = [tokens(text) for texts in templates.values() for text in texts]
+        self.telling = [TELLING.intersection(w for w, _, _ in own) for own in self.tokens]
         found = []
         for number, text in enumerate(text for texts in templates.values() for text in texts):
             data = np.frombuffer(text.lower().encode(), np.uint8)
@@ -145,8 +190,10 @@ def notices(text: str, hits: list[tuple[int, int, int]], index: Index, least: fl
         wanted = [w for w, _, _ in index.tokens[template]]
         begin = max(0, begin)
         near = words[begin : begin + len(wanted) + BAND]
+        if not index.telling[template].issubset(w for w, _, _ in near):
+            continue
         matched, first, last = align(wanted, [w for w, _, _ in near], BAND)
-        if matched >= least * len(wanted):
+        if matched >= least * len(wanted) and index.telling[template] == TELLING.intersection(w for w, _, _ in near[first : last + 1]):
             found.append((matched, matched / len(wanted), index.names[template], near[first][1], near[last][2]))
     kept: list[tuple[int, float, str, int, int]] = []
     for one in sorted(found, key=lambda f: (-f[0] * f[1], -f[1], f[2], f[3])):
@@ -160,10 +207,10 @@ def find_notices(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATES, l
 
     ``start`` and ``end`` count characters, and ``excerpt`` is the text between
     them.  A notice has ``least_coverage`` of the template's words in order, with
-    at most a few others between.  Templates must hold 15 letters or digits.  Texts
+    at most a few others between, and all words that tell licences apart.  Templates must hold 15 letters or digits.  Texts
     are searched whole, each within one task and without a shuffle.
 
-    Null and empty texts hold no notice.  Repeated rows repeat their notices.
+    Null and empty texts hold no notice.  Repeated rows repeat their notices, and rows without an id keep theirs.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

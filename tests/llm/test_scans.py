@@ -1,5 +1,6 @@
 """Benchmark passages, licence notices, toxicity and quality on made-up rows."""
 
+import random
 import re
 from collections import Counter
 
@@ -8,7 +9,7 @@ import pytest
 
 from recolab.llm.decontamination import best_overlap, drop_contaminated, find_overlaps
 from recolab.llm.importance_sampling import importance_weights, resample
-from recolab.llm.license_scan import find_notices
+from recolab.llm.license_scan import align, find_notices
 from recolab.llm.quality_rules import drop_rejected, judge_quality
 from recolab.llm.toxicity import levenshtein_trie, match_words, score_toxicity
 from test_dedup import changed, prose
@@ -136,3 +137,44 @@ def test_importance_sample_prefers_trusted_text(mixed):
     assert drawn == set(range(80))
     assert {r.log_weight for r in importance_weights(docs, marks.limit(0)).collect()} == {0.0}
     assert resample(weights.limit(0), 0.8).count() == 0
+
+
+def test_words_that_tell_licences_apart_must_match(documents):
+    said = {
+        "Licensed under the ISC License.": "ISC",
+        "Licensed under the Apache License.": "Apache",
+        "Licensed under the Apache License, Version 2.0.": "Apache-2.0",
+        "Released under the GPL License.": "GPL",
+        "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
+        "This work is licensed under the GNU Lesser General Public License, version 2.1.": "LGPL-2.1",
+        "This work is licensed under the GNU Affero General Public License, version 3.": "AGPL-3.0",
+        "Licensed under CC BY-NC-ND 4.0.": "CC-BY-NC-ND-4.0",
+        "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+        "Licensed under CC BY 3.0.": None,
+        "Licensed under the Python License.": None,
+        "Released under the Unlicense License.": "Unlicense",
+        "it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.": "GPL-2.0",
+    }
+    rows = [(i, f"{prose(20, i)}\n{text}\n{prose(9, i)}") for i, text in enumerate(said)]
+    found = {}
+    for r in find_notices(documents(rows)).collect():
+        found.setdefault(r.doc_id, []).append(r.license)
+    assert found == {i: [name] for i, name in enumerate(said.values()) if name}
+
+
+def test_alignment_matches_brute_force():
+    draw = random.Random(12)
+    for _ in range(300):
+        template, words = ([draw.choice("abcde") for _ in range(draw.randint(1, 9))] for _ in range(2))
+        longest = [[0] * (len(words) + 1) for _ in range(len(template) + 1)]
+        for i, a in enumerate(template):
+            for j, b in enumerate(words):
+                longest[i + 1][j + 1] = longest[i][j] + 1 if a == b else max(longest[i][j + 1], longest[i + 1][j])
+        matched, first, last = align(template, words, 20)
+        assert matched == longest[-1][-1]
+        if matched:
+            assert words[first] in template and words[last] in template and last - first + 1 >= matched
+
+
+def test_scan_of_no_documents(documents):
+    assert find_notices(documents([])).count() == 0
