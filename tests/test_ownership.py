@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime
+import json
+import random
 from collections import Counter
 from itertools import combinations
 
@@ -10,7 +12,7 @@ from recolab.models.popularity import popularity_model, popularity_order
 from recolab.operators import similarity
 from recolab.operators.similarity import item_overlaps, numbered_items, similar_items
 from recolab.plans.backtest import backtest_popularity_lists
-from recolab.plans.ownership import lists_from_neighbours
+from recolab.plans.ownership import bundle_games, lists_from_neighbours, rank_bundles
 from recolab.session import freeze
 
 
@@ -64,3 +66,26 @@ def test_later_months_never_change_a_backtest(spark):
 
 def test_backtest_without_likes(spark):
     assert backtest_popularity_lists(spark.createDataFrame([], "user_id int, item_id string, month date")).count() == 0
+
+
+def test_bundles_are_scored_by_their_new_games(spark):
+    draw = random.Random(3)
+    libraries = {f"u{u}": sorted(set(draw.choices([f"g{i}" for i in range(25)], k=draw.randint(0, 9)))) for u in range(40)}
+    owned = _owned(spark, libraries)
+    near = similar_items(owned).collect()
+    held = [[f"g{i}" for i in draw.sample(range(30), draw.randint(1, 6))] for _ in range(15)]
+    # made-up feed records: a repeated id, a repeated item, an item without an id, and bundles without games or an id
+    bundles = [(k, f"b{k}", f"Bundle {k}", json.dumps([{"item_id": g} for g in [*games, games[0], None]])) for k, games in enumerate(held)]
+    bundles += [(-1, "b0", "old", '[{"item_id": "g1"}]'), (50, "none", "empty", "[]"), (51, None, "no id", '[{"item_id": "g1"}]'), (52, "text", "no list", None)]
+    games = bundle_games(spark.createDataFrame(bundles, "line_no long, bundle_id string, bundle_name string, items string"))
+    found = {(r.user_id, r["rank"]): (r.bundle_id, r.bundle_name, r.new_games, round(r.score, 9)) for r in rank_bundles(games, owned, spark.createDataFrame(near), n=4).collect()}
+    wanted = {}
+    for user, mine in libraries.items():
+        rows = []
+        for k, bundle in enumerate(held):
+            new = set(bundle) - set(mine)
+            total = sum(r.similarity for r in near if r.item_id in mine and r.similar_item_id in new)
+            if new and total:
+                rows.append((-round(total / len(new), 9), -len(new), f"b{k}", f"Bundle {k}"))
+        wanted |= {(user, n): (b, name, -size, -score) for n, (score, size, b, name) in enumerate(sorted(rows)[:4], 1)}
+    assert found == wanted
