@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 from recolab.llm.components import connected_components
 from recolab.llm.jaccard_join import keep_one_each, near_duplicates, prefix_length
 from recolab.llm.line_dedup import dedup_lines, drop_repeated_lines
@@ -62,6 +64,12 @@ def test_lines_keep_their_first_copy(documents):
     assert drop_repeated_lines(documents([])).count() == 0
 
 
+def test_documents_may_have_a_column_of_removed_lines(documents):
+    docs = documents([(1, "one line here"), (2, "one line here\nand another")]).withColumn("n_removed", F.lit(99))
+    assert {r.doc_id: r.n_removed for r in drop_repeated_lines(docs).collect()} == {1: 0, 2: 1}
+    assert {(r.doc_id, r.text, r.n_removed) for r in dedup_lines(docs).collect()} == {(1, "one line here", 99), (2, "and another", 99)}
+
+
 def test_near_lines_of_a_common_template_are_all_found(documents):
     draw, template = random.Random(8), prose(14, 9)
     own = [" ".join("".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(4)) for _ in range(1500)]
