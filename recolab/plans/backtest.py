@@ -5,10 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from recolab.functions.codes import genre_list
+from recolab.models.segments import assign_segments, fit_segments
+from recolab.operators.features import encode_cold_users, user_features
 from recolab.operators.interactions import label_interactions
+from recolab.plans.explicit import HIGH_RATING, genre_fallback_lists, recommend_cold
 from recolab.plans.sqlparts import REVIEWS, posted_date_sql
-from recolab.session import freeze
-from recolab.sources.tables import reviews_table
+from recolab.session import freeze, fresh_dir
+from recolab.sources.tables import read_table, reviews_table
+
+#: People who signed up from this time on (2003-01-01 UTC) are the newcomers of the cold-start backtest.
+NEWCOMERS_FROM = 1_041_379_200
 
 
 def dated_likes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,3 +88,65 @@ BACKTEST_POPULARITY_SQL = (
     "SELECT month, count(*) AS users, CAST(sum(likes) AS BIGINT) AS likes, CAST(sum(hits) AS BIGINT) AS hits, avg(CASE WHEN hits > 0 THEN 1.0 ELSE 0.0 END) AS hit_rate, "
     "sum(hits) / sum(likes) AS recall FROM per_user GROUP BY month"
 )
+
+
+# ---------------------------------------------------------------- lists at sign-up
+
+def backtest_new_users(spark: SparkSession, data_dir: str, out_dir: str | None = None, since: int = NEWCOMERS_FROM, n: int = 10) -> DataFrame:
+    """Would the ten films offered at sign-up have met what newcomers later liked, by segment, liked genres or popularity?
+
+    Lists are made from ratings before ``since`` by people who had signed up by then,
+    so newcomers' own ratings never change them.  One row per newcomer who liked a
+    film, with the likes among each of the three lists.  Newcomers without an age, occupation or known gender get the
+    genre list for their segment's.  Writes ``report`` under ``out_dir``: hit rate and precision of each method.
+    """
+    out = out_dir or fresh_dir(spark, "backtest_new_users")
+    movies = read_table(spark, data_dir, "movies")
+    films = freeze(movies.select(F.explode(genre_list("genres")).alias("genre")).distinct())
+    present = [r["genre"] for r in films.collect()]
+    # Genres that no film has say nothing about a newcomer.
+    liked = F.array_sort(F.array_intersect(F.coalesce("liked_genres", F.array().cast("array<string>")), F.array(*[F.lit(g) for g in present]).cast("array<string>")))
+    signups = read_table(spark, data_dir, "signups").where(F.col("signed_up_at") >= since)
+    newcomers = freeze(signups.select(F.col("user_id").alias("profile_id"), "age_code", "gender", "occupation_code", liked.alias("liked_genres")))
+    ids = newcomers.select(F.col("profile_id").alias("user_id"))
+    ratings = read_table(spark, data_dir, "ratings").where(F.col("rating").between(1, 5)).join(movies.select("item_id"), "item_id", "left_semi")
+    known = freeze(ratings.where(F.col("rated_at") < since).join(ids, "user_id", "left_anti"))
+    likes = freeze(ratings.where(F.col("rating") >= HIGH_RATING).join(ids, "user_id", "left_semi").select("user_id", "item_id").distinct())
+
+    popular = known.where(F.col("rating") >= HIGH_RATING).groupBy("item_id").agg(F.count(F.lit(1)).alias("n")).orderBy(F.col("n").desc(), "item_id").limit(n)
+    by_genre = genre_fallback_lists(known, movies, newcomers.select("liked_genres").distinct(), n=n)
+    by_genre = newcomers.join(by_genre, "liked_genres").select("profile_id", "item_id")
+    viewers = read_table(spark, data_dir, "viewers").join(known.select("user_id").distinct(), "user_id", "left_semi")
+    features, scaler = user_features(viewers, known, movies)
+    centroids, _ = fit_segments(features)
+    profiles = freeze(encode_cold_users(newcomers, scaler))
+    served = recommend_cold(profiles, centroids, known, assign_segments(features, centroids), movies, n=n).select("profile_id", "item_id")
+    unplaced = profiles.where(~F.col("known")).select("profile_id")
+    lists = {
+        "popular_hits": likes.join(popular, "item_id", "left_semi"),
+        "genre_hits": likes.join(by_genre.withColumnRenamed("profile_id", "user_id"), ["user_id", "item_id"], "left_semi"),
+        "segment_hits": likes.join(served.unionByName(by_genre.join(unplaced, "profile_id", "left_semi")).withColumnRenamed("profile_id", "user_id"), ["user_id", "item_id"], "left_semi"),
+    }
+    found = likes.groupBy("user_id").agg(F.count(F.lit(1)).alias("likes"))
+    for name, hits in lists.items():
+        found = found.join(hits.groupBy("user_id").agg(F.count(F.lit(1)).alias(name)), "user_id", "left")
+    found = freeze(found.fillna(0, list(lists)).select("user_id", "likes", *lists))
+    report = [found.agg(F.lit(name).alias("method"), F.avg((F.col(name) > 0).cast("double")).alias("hit_rate"), (F.avg(name) / n).alias("precision")) for name in lists]
+    report[0].unionByName(report[1]).unionByName(report[2]).write.mode("errorifexists").parquet(f"{out}/report")
+    return found
+
+
+# What does not depend on fitted segments.
+NEW_USER_HITS_SQL = f"""
+WITH newcomers AS (SELECT user_id, list_intersect(coalesce(liked_genres, []), (SELECT list(g) FROM (SELECT DISTINCT unnest(string_split(genres, '|')) AS g FROM movies))) AS liked
+  FROM signups WHERE signed_up_at >= {NEWCOMERS_FROM}),
+valid AS (SELECT r.* FROM ratings r JOIN movies USING (item_id) WHERE rating BETWEEN 1 AND 5),
+known AS (SELECT * FROM valid WHERE rated_at < {NEWCOMERS_FROM} AND user_id NOT IN (SELECT user_id FROM newcomers)),
+likes AS (SELECT DISTINCT user_id, item_id FROM valid WHERE rating >= 4 AND user_id IN (SELECT user_id FROM newcomers)),
+popular AS (SELECT item_id FROM known WHERE rating >= 4 GROUP BY item_id ORDER BY count(*) DESC, item_id LIMIT 10),
+stats AS (SELECT item_id, avg(rating) AS mean, count(*) AS n FROM known GROUP BY item_id HAVING count(*) >= 5),
+by_genre AS (SELECT user_id, item_id FROM (SELECT user_id, s.item_id, row_number() OVER (PARTITION BY user_id ORDER BY mean DESC, n DESC, s.item_id) AS k
+  FROM newcomers c, stats s JOIN movies m ON m.item_id = s.item_id WHERE len(liked) = 0 OR list_has_any(liked, string_split(genres, '|'))) WHERE k <= 10)
+SELECT user_id, count(*) AS likes, count(*) FILTER (WHERE item_id IN (SELECT item_id FROM popular)) AS popular_hits,
+  count(*) FILTER (WHERE (user_id, item_id) IN (SELECT (user_id, item_id) FROM by_genre)) AS genre_hits FROM likes GROUP BY user_id
+"""

@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 
 TABLES = [
-    "ratings", "viewers", "movies", "user_reviews", "user_library", "games", "game_reviews", "bundle_lines",
+    "ratings", "viewers", "movies", "user_reviews", "user_library", "games", "game_reviews", "bundle_lines", "signups",
 ]
 
 
