@@ -6,7 +6,7 @@ import datetime
 import json
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, permutations
 
 from recolab.models.popularity import popularity_model, popularity_order
 from recolab.operators import similarity
@@ -38,6 +38,22 @@ def test_pairs_of_a_huge_library_are_shared_out_and_all_counted(spark):
     assert found == {pair: n for pair, n in wanted.items() if n > 1}
 
 
+def test_only_pairs_of_the_most_owned_games_are_summed_across_tasks(spark, monkeypatch):
+    draw, summed = random.Random(4), []
+    monkeypatch.setattr(similarity, "COMMON", 7)
+    monkeypatch.setattr(similarity, "item_overlaps", lambda owned, items: summed.append(items.count()) or item_overlaps(owned, items))
+    weights = [1 / (k + 1) for k in range(90)]
+    libraries = {f"u{u}": set(draw.choices([f"g{i}" for i in range(90)], weights, k=draw.randint(1, 12))) for u in range(60)} | {"huge": {f"g{i}" for i in range(80)}}
+    owners = Counter(i for items in libraries.values() for i in items)
+    common = Counter(pair for items in libraries.values() for pair in permutations(items, 2))
+    wanted = {}
+    for (item, other), n in common.items():
+        wanted.setdefault(item, []).append((-n / (owners[item] + owners[other] - n), -n, other))
+    found = {(r.item_id, r["rank"]): (-r.similarity, -r.common_owners, r.similar_item_id) for r in similar_items(_owned(spark, libraries), n=4).collect()}
+    assert found == {(item, k): row for item, rows in wanted.items() for k, row in enumerate(sorted(rows)[:4], 1)}
+    assert summed == [7]
+
+
 def test_lists_are_filled_up_by_popularity(spark):
     owned = _owned(spark, {"a": ["x", "y"], "b": ["x", "y", "z"], "c": ["w"], "d": ["w"], "e": ["x"]})
     users = spark.createDataFrame([("e",), ("nothing",), ("b",)], "user_id string")
