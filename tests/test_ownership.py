@@ -8,11 +8,13 @@ import random
 from collections import Counter
 from itertools import combinations, permutations
 
+from pyspark.sql import functions as F
+
 from recolab.models.popularity import popularity_model, popularity_order
 from recolab.operators import similarity
 from recolab.operators.similarity import item_overlaps, numbered_items, similar_items
 from recolab.plans.backtest import backtest_popularity_lists
-from recolab.plans.ownership import bundle_games, lists_from_neighbours, rank_bundles
+from recolab.plans.ownership import bundle_games, lists_from_neighbours, neighbour_scores, rank_bundles
 from recolab.session import freeze
 
 
@@ -54,6 +56,18 @@ def test_only_pairs_of_the_most_owned_games_are_summed_across_tasks(spark, monke
     assert summed == [7]
 
 
+def test_scores_of_a_user_stand_in_one_task(spark):
+    owned = _owned(spark, {f"u{u}": [f"g{u}", f"g{u + 1}"] for u in range(20)})
+    near = spark.createDataFrame([(f"g{i}", f"g{i + k}", 0.5) for i in range(21) for k in (1, 2, 3)], "item_id string, similar_item_id string, similarity double")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = neighbour_scores(owned, near).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len({(r.user_id, r.task) for r in rows}) == 20
+    assert {(r.item_id, r.score) for r in rows if r.user_id == "u3"} == {("g5", 1.0), ("g6", 1.0), ("g7", 0.5)}
+
+
 def test_lists_are_filled_up_by_popularity(spark):
     owned = _owned(spark, {"a": ["x", "y"], "b": ["x", "y", "z"], "c": ["w"], "d": ["w"], "e": ["x"]})
     users = spark.createDataFrame([("e",), ("nothing",), ("b",)], "user_id string")
