@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from recolab.models.popularity import popularity_model, popularity_order
 from recolab.operators import similarity
 from recolab.operators.similarity import item_overlaps, numbered_items, similar_items
+from recolab.plans import ownership
 from recolab.plans.backtest import backtest_popularity_lists
 from recolab.plans.ownership import bundle_games, lists_from_neighbours, neighbour_scores, rank_bundles
 from recolab.session import freeze
@@ -68,6 +69,15 @@ def test_scores_of_a_user_stand_in_one_task(spark):
     assert {(r.item_id, r.score) for r in rows if r.user_id == "u3"} == {("g5", 1.0), ("g6", 1.0), ("g7", 0.5)}
 
 
+def test_games_go_by_number_while_lists_are_made(spark, monkeypatch):
+    kinds = []
+    monkeypatch.setattr(ownership, "neighbour_scores", lambda owned, near: kinds.extend([*dict(owned.dtypes).values(), *dict(near.dtypes).values()]) or neighbour_scores(owned, near))
+    owned = _owned(spark, {"a": ["x", "y"], "b": ["x", "y", "z"]})
+    found = lists_from_neighbours(owned.select("user_id").distinct(), owned, freeze(popularity_order(popularity_model(owned))), similar_items(owned)).collect()
+    assert [(r.user_id, r["rank"], r.item_id, r.score) for r in found] == [("a", 1, "z", 1.0)]
+    assert kinds == ["string", "int", "int", "int", "double"]
+
+
 def test_lists_are_filled_up_by_popularity(spark):
     owned = _owned(spark, {"a": ["x", "y"], "b": ["x", "y", "z"], "c": ["w"], "d": ["w"], "e": ["x"]})
     users = spark.createDataFrame([("e",), ("nothing",), ("b",)], "user_id string")
