@@ -108,7 +108,9 @@ def test_backtest_without_likes(spark):
     assert backtest_popularity_lists(spark.createDataFrame([], "user_id int, item_id string, month date")).count() == 0
 
 
-def test_bundles_are_scored_by_their_new_games(spark):
+def test_bundles_are_scored_by_their_new_games(spark, monkeypatch):
+    offered = []
+    monkeypatch.setattr(ownership, "neighbour_scores", lambda owned, near: offered.extend(r.similar_item_id for r in near.collect()) or neighbour_scores(owned, near))
     draw = random.Random(3)
     libraries = {f"u{u}": sorted(set(draw.choices([f"g{i}" for i in range(25)], k=draw.randint(0, 9)))) for u in range(40)}
     owned = _owned(spark, libraries)
@@ -129,3 +131,4 @@ def test_bundles_are_scored_by_their_new_games(spark):
                 rows.append((-round(total / len(new), 9), -len(new), f"b{k}", f"Bundle {k}"))
         wanted |= {(user, n): (b, name, -size, -score) for n, (score, size, b, name) in enumerate(sorted(rows)[:4], 1)}
     assert found == wanted
+    assert set(offered) <= {g for bundle in held for g in bundle}
