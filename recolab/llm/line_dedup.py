@@ -9,44 +9,39 @@ from recolab.llm.components import connected_components
 from recolab.llm.tables import bind, id_and_text, read_table, write_table
 
 HAS_WORD = r"[^\x20\x09-\x0D]"
-#: Up to 8 characters from the start of a word, and again after every 8 characters of a longer one.
-ANCHORED_SHINGLES = r"(?s)(?=(\S.{0,7}))\S{1,8}\s*"
-#: Points that split the range of 64-bit hashes evenly; the first hash above each is one MinHash value.
-POINTS = [-(2**63) + i * 2**60 for i in range(16)]
-#: Each band joins the MinHash values at these steps from its own number.
-BAND_STEPS = (0, 1, 5)
+#: Length, in characters, of the runs that propose near copies.
+RUN = 8
+#: Parts of the range of hashes; the smallest hash in each is one MinHash value.
+PARTS = 16
+#: Each band joins the MinHash values at these steps from its own number, so that two bands have one value in common at most.
+BAND_STEPS = (0, 1, 4, 6)
+#: Runs of a line that are looked at for its smallest hashes, about.
+LOW = 48
 #: Lengths, in characters, of the shingles that the final comparison counts.
 SHINGLE = 5
 #: Lines of a band up to which their pairs are listed; lines of larger bands are joined by their rarest shingles.
 LISTED = 32
 
 
-def _features(line: Column, words: Column) -> Column:
-    """Hashes of a line's features, as one list or more: words, pieces for lines with hardly a space, and shingles for short lines.
+def _banded(docs: DataFrame, bands: int) -> DataFrame:
+    """``k1, band``: hashes of groups of each line's MinHash values; lines that share one may be near copies.
 
-    A word counts together with the first two characters of the next one.  Lines with
-    12 to 16 characters a word, or 96 to 128 in all, have more than one list, so that near copies meet in one of them.
+    The values are taken over all runs of ``RUN`` characters; a shorter line is repeated up to that length.
     """
-    by_word = F.transform(words, lambda w, i: F.xxhash64(w, F.substring(F.get(words, i + 1), 1, 2)))
-    by_piece = F.transform(F.regexp_extract_all(line, F.lit(ANCHORED_SHINGLES), F.lit(1)), lambda s: F.xxhash64(s))
-    size, long = F.length(line), F.length(line) >= 96
-    return F.array(F.when(long & (size <= 16 * F.size(words)), by_word), F.when(long & (size >= 12 * F.size(words)), by_piece), F.when(size <= 128, _shingles(line)))
-
-
-def _banded(docs: DataFrame, bands: int) -> DataFrame:
-    """``k1, band``: hashes of groups of each line's MinHash values; lines that share one may be near copies."""
-    words = _lines(docs).select("line", F.split("line", " ").alias("words"))
-    # Each step is a projection of its own: what the next one reads more than once is then computed once, in compiled code.
-    listed = words.select(F.xxhash64("line").alias("k1"), F.explode_outer(_features(F.col("line"), F.col("words"))).alias("hashes"))
-    ordered = listed.select("k1", F.sort_array(F.array_distinct("hashes")).alias("h"))
-    marked = ordered.select("k1", "h", F.sort_array(F.concat("h", F.array(*[F.lit(p) for p in POINTS]))).alias("at"))
-    # The first hash above each point, going round at the end.
-    first_above = [F.get("h", F.pmod(F.array_position("at", F.lit(p)) - 1 - i, F.size("h")).cast("int")) for i, p in enumerate(POINTS)]
-    minima = marked.select("k1", F.size("h").alias("n"), F.array(*first_above).alias("low"))
-    keys = F.transform(
-        F.sequence(F.lit(0), F.lit(bands - 1)), lambda b: F.xxhash64(b, *[F.get("low", F.pmod(b + step, F.lit(len(POINTS)))) for step in BAND_STEPS])
-    )
-    return minima.select("k1", F.explode_outer(F.when(F.col("n") > 0, keys)).alias("band"))
+    # Two bytes a character, so that each run is found without a scan.
+    wide, size = F.col("wide"), F.length("wide")
+    lines = _lines(docs).select(F.xxhash64("line").alias("k1"), F.encode("line", "UTF-16BE").alias("wide"))
+    wide = lines.select("k1", F.when(size < 2 * RUN, F.rpad(wide, F.lit(2 * RUN), wide)).otherwise(wide).alias("wide"))
+    runs = wide.select("k1", size.alias("size"), "wide", F.explode(F.sequence(F.lit(1), size - 2 * RUN + 1, F.lit(2))).alias("at"))
+    hashed = runs.select("k1", "size", "at", F.xxhash64(F.substring("wide", F.col("at"), F.lit(2 * RUN))).alias("hash"))
+    value = F.shiftrightunsigned("hash", 33)
+    # Higher hashes are hardly ever the smallest of their part.  The first runs stay, since a line may repeat a few runs all along.
+    low = hashed.where((value * F.col("size") < 2 * LOW * 2**31) | (F.col("at") <= 2 * PARTS)).select("k1", value.cast("int").alias("value"), F.col("hash").bitwiseAND(PARTS - 1).alias("part"))
+    smallest = low.groupBy("k1").agg(*[F.min(F.when(F.col("part") == i, F.col("value"))).alias(f"v{i}") for i in range(PARTS)])
+    # An empty part takes the value of the next one, going round at the end.
+    filled = smallest.select("k1", *[F.coalesce(*[F.col(f"v{(i + j) % PARTS}") for j in range(PARTS)]).alias(f"v{i}") for i in range(PARTS)])
+    keys = [F.xxhash64(F.lit(b), *[F.col(f"v{(b + step) % PARTS}") for step in BAND_STEPS]) for b in range(bands)]
+    return filled.select("k1", F.explode(F.array(*keys)).alias("band"))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -73,7 +68,7 @@ def _jaccard(a: Column, b: Column) -> Column:
 
 def _met(docs: DataFrame, bands: int) -> DataFrame:
     """``k1, band, head, before``: each line that shares a band, with the first of the band and the one before it."""
-    banded = _banded(docs, bands).where("band IS NOT NULL").distinct()
+    banded = _banded(docs, bands)
     by_band = Window.partitionBy("band").orderBy("k1")
     placed = banded.select("k1", "band", F.first("k1").over(by_band).alias("head"), F.lag("k1").over(by_band).alias("before"), F.lead("k1").over(by_band).alias("after"))
     return write_table(placed.where("before IS NOT NULL OR after IS NOT NULL").drop("after"), "line-bands")
@@ -87,19 +82,17 @@ def _candidates(met: DataFrame, firsts: DataFrame) -> DataFrame:
     return write_table(pairs.join(left, "k1").join(right, "other").select("a", "b"), "line-pairs")
 
 
-def _texts(docs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """``node, line`` for each of the different places in ``nodes``."""
-    wanted = nodes.groupBy("node.doc_id").agg(F.collect_list("node.pos").alias("at"))
-    found = docs.join(wanted.hint("shuffle_hash"), "doc_id").withColumn("lines", F.split("text", "\n"))
-    texts = found.select("doc_id", F.explode("at").alias("pos"), "lines").select(
-        F.struct("doc_id", "pos").alias("node"), F.get("lines", F.col("pos")).alias("line")
-    )
-    return texts.distinct()
+def _texts(docs: DataFrame, met: DataFrame, firsts: DataFrame) -> DataFrame:
+    """``node, line`` for the first place of each line that shares a band."""
+    nodes = firsts.join(met.select("k1").distinct(), "k1", "left_semi")
+    wanted = write_table(nodes.groupBy("first.doc_id").agg(F.collect_set("first.pos").alias("at")), "near-places")
+    found = docs.join(wanted, "doc_id").select("doc_id", F.explode("at").alias("pos"), F.split("text", "\n").alias("lines"))
+    texts = found.select(F.struct("doc_id", "pos").alias("node"), F.get("lines", F.col("pos")).alias("line"))
+    return write_table(texts.dropDuplicates(["node"]), "near-lines")
 
 
-def _near_lines(docs: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
+def _near_lines(texts: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
     """The pairs whose lines have a Jaccard similarity of ``threshold`` or more."""
-    texts = write_table(_texts(docs, pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()), "near-lines")
     left = texts.select(F.col("node").alias("a"), F.col("line").alias("line_a"))
     right = texts.select(F.col("node").alias("b"), F.col("line").alias("line_b"))
     compared = pairs.join(left, "a").join(right, "b")
@@ -123,13 +116,13 @@ def _listed(members: DataFrame) -> DataFrame:
     return write_table(both.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct(), "listed-pairs")
 
 
-def _all_near(docs: DataFrame, lines: DataFrame, threshold: float) -> DataFrame:
+def _all_near(texts: DataFrame, lines: DataFrame, threshold: float) -> DataFrame:
     """``a, b``: every pair of ``lines`` from different components with a Jaccard similarity of ``threshold`` or more.
 
     Two sets that are so similar share one of the few rarest shingles of each.  Lines of
     one template differ in their rare shingles, so that hardly any others are compared.
     """
-    sets = _texts(docs, lines.select("node")).join(lines, "node").select("node", "component", _shingles(F.col("line")).alias("has"))
+    sets = texts.join(lines, "node").select("node", "component", _shingles(F.col("line")).alias("has"))
     sets = write_table(sets, "line-shingles")
     each = sets.select("node", F.explode("has").alias("shingle"))
     ranked = each.join(each.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")), "shingle")
@@ -149,7 +142,7 @@ def _all_near(docs: DataFrame, lines: DataFrame, threshold: float) -> DataFrame:
     return both.where(F.col("same") / (F.col("total") - F.col("same")) >= threshold).select("a", "b")
 
 
-def repeated_lines(docs: DataFrame, threshold: float = 0.8, bands: int = 8) -> DataFrame:
+def repeated_lines(docs: DataFrame, threshold: float = 0.8, bands: int = 16) -> DataFrame:
     """``doc_id, removed``: the numbers (from 0) of the lines in each document that repeat an earlier one.
 
     Lines are near copies if ``threshold`` of their five-character shingles agree,
@@ -165,12 +158,14 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8, bands: int = 8) -> D
     """
     docs = id_and_text(docs).where("doc_id IS NOT NULL")
     lines = _lines(docs).select(F.struct("doc_id", "pos").alias("node"), F.xxhash64("line").alias("k1"), F.hash("line", F.length("line")).alias("k2"))
+    lines = write_table(lines, "line-places")
     firsts = write_table(lines.groupBy("k1", "k2").agg(F.min("node").alias("first"), F.count(F.lit(1)).alias("n")), "lines")
     met = _met(docs, bands)
-    near = connected_components(_near_lines(docs, _candidates(met, firsts), threshold))
+    texts = _texts(docs, met, firsts)
+    near = connected_components(_near_lines(texts, _candidates(met, firsts), threshold))
     members = _unsettled(met, firsts, near)
     crowd = members.where(F.col("n") > LISTED).select("node", "component").distinct()
-    more = _near_lines(docs, _listed(members), threshold).unionByName(_all_near(docs, crowd, threshold))
+    more = _near_lines(texts, _listed(members), threshold).unionByName(_all_near(texts, crowd, threshold))
     near = connected_components(near.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
     moved = near.where("node != component").select(F.col("node").alias("first"), F.lit(True).alias("moved"))
     marked = firsts.join(moved, "first", "left").where("n > 1 OR moved")
@@ -185,8 +180,8 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8, bands: int = 8) -> D
 
 def _freed(docs: DataFrame, threshold: float, bands: int) -> DataFrame:
     """``doc, n``: each row of ``docs`` with its text freed of repeated lines, and how many it lost."""
-    gone = repeated_lines(docs, threshold, bands)
-    joined = docs.alias("d").join(gone.hint("shuffle_hash").alias("g"), F.col("d.doc_id") == F.col("g.doc_id"), "left")
+    gone = write_table(repeated_lines(docs, threshold, bands), "repeated-lines")
+    joined = docs.alias("d").join(gone.alias("g"), F.col("d.doc_id") == F.col("g.doc_id"), "left")
     lines = F.split("d.text", "\n")
 
     def without(all_lines: Column) -> Column:
@@ -198,7 +193,7 @@ def _freed(docs: DataFrame, threshold: float, bands: int) -> DataFrame:
     return joined.select(F.struct(*kept).alias("doc"), F.coalesce(F.size("g.removed"), F.lit(0)).alias("n"))
 
 
-def drop_repeated_lines(docs: DataFrame, threshold: float = 0.8, bands: int = 8) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, threshold: float = 0.8, bands: int = 16) -> DataFrame:
     """``docs`` with its texts freed of repeated lines, and ``n_removed``, the lines taken out of each.
 
     All other columns stay as they are; ``n_removed`` replaces a column of that name.
@@ -213,7 +208,7 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
 
     ``n_chars`` is brought up to date if there is such a column; all others stay as they are.
     """
-    freed = _freed(docs, 0.8, 8).where((F.col("n") == 0) | F.col("doc.text").rlike(HAS_WORD))
+    freed = _freed(docs, 0.8, 16).where((F.col("n") == 0) | F.col("doc.text").rlike(HAS_WORD))
     columns = {c: F.col(f"doc.`{c}`") for c in docs.columns}
     if "n_chars" in columns:
         columns["n_chars"] = F.when(F.col("n") > 0, F.length("doc.text")).otherwise(columns["n_chars"]).cast(docs.schema["n_chars"].dataType)

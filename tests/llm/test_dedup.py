@@ -86,6 +86,15 @@ def test_short_lines_are_compared_too(documents):
     assert sorted(i for i, n in freed.items() if n) == [1, 3, 6]
 
 
+def test_near_lines_are_found_whatever_words_differ(documents):
+    draw = random.Random(10)
+    lines = [["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=10)) for _ in range(15)] for _ in range(200)]
+    copies = [["#" + word[1:] if i % 5 == 2 else word for i, word in enumerate(line)] for line in lines]
+    freed = {r.doc_id: r.n_removed for r in drop_repeated_lines(documents(enumerate(map(" ".join, lines + copies)))).collect()}
+    assert sum(freed[i] for i in range(200)) == 0
+    assert sum(freed[i] for i in range(200, 400)) >= 190
+
+
 def test_near_duplicates_match_exact_comparison(documents):
     base = prose(200, 7)
     rows = [(10, base), (11, base), (12, changed(base, 100)), (13, changed(base, 60)), (14, changed(base, 12)), (15, prose(200, 8))]
