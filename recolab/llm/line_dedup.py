@@ -79,7 +79,7 @@ def _candidates(met: DataFrame, firsts: DataFrame) -> DataFrame:
     pairs = met.where("before IS NOT NULL").select("k1", F.explode(F.array_distinct(F.array("head", "before"))).alias("other")).distinct()
     left = firsts.select("k1", F.col("first").alias("a"))
     right = firsts.select(F.col("k1").alias("other"), F.col("first").alias("b"))
-    return write_table(pairs.join(left, "k1").join(right, "other").select("a", "b"), "line-pairs")
+    return write_table(pairs.join(left, "k1").join(right, "other").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), "line-pairs")
 
 
 def _texts(docs: DataFrame, met: DataFrame, firsts: DataFrame) -> DataFrame:
@@ -109,11 +109,12 @@ def _unsettled(met: DataFrame, firsts: DataFrame, near: DataFrame) -> DataFrame:
     return members.join(split, "band", "left_semi")
 
 
-def _listed(members: DataFrame) -> DataFrame:
-    """``a, b``: all pairs of lines that share a band of at most ``LISTED`` lines and are not connected."""
+def _listed(members: DataFrame, compared: DataFrame) -> DataFrame:
+    """``a, b``: all pairs of lines that share a band of at most ``LISTED`` lines, are not connected and were not ``compared``."""
     few = members.where(F.col("n") <= LISTED)
     both = few.alias("x").join(few.alias("y"), (F.col("x.band") == F.col("y.band")) & (F.col("x.component") < F.col("y.component")))
-    return write_table(both.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct(), "listed-pairs")
+    pairs = both.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
+    return write_table(pairs.join(compared, ["a", "b"], "left_anti"), "listed-pairs")
 
 
 def _all_near(texts: DataFrame, lines: DataFrame, threshold: float) -> DataFrame:
@@ -148,7 +149,7 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8, bands: int = 16) ->
     Lines are near copies if ``threshold`` of their five-character shingles agree,
     directly or through other lines.  The first line of such a group stays: the one
     with the smallest document id, then the smallest line number.  Candidates share
-    one of ``bands`` groups of MinHash values, which finds about 99 % of the pairs;
+    one of ``bands`` groups of MinHash values, which finds about 98 % of the pairs near the threshold;
     more bands find more of them.  All lines of a group are compared unless others
     connect them already; in large groups, their rarest shingles tell which pairs can be near.
 
@@ -162,10 +163,11 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8, bands: int = 16) ->
     firsts = write_table(lines.groupBy("k1", "k2").agg(F.min("node").alias("first"), F.count(F.lit(1)).alias("n")), "lines")
     met = _met(docs, bands)
     texts = _texts(docs, met, firsts)
-    near = connected_components(_near_lines(texts, _candidates(met, firsts), threshold))
+    pairs = _candidates(met, firsts)
+    near = connected_components(_near_lines(texts, pairs, threshold))
     members = _unsettled(met, firsts, near)
     crowd = members.where(F.col("n") > LISTED).select("node", "component").distinct()
-    more = _near_lines(texts, _listed(members), threshold).unionByName(_all_near(texts, crowd, threshold))
+    more = _near_lines(texts, _listed(members, pairs), threshold).unionByName(_all_near(texts, crowd, threshold))
     near = connected_components(near.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
     moved = near.where("node != component").select(F.col("node").alias("first"), F.lit(True).alias("moved"))
     marked = firsts.join(moved, "first", "left").where("n > 1 OR moved")
