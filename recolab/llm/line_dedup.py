@@ -19,8 +19,10 @@ BAND_STEPS = (0, 1, 4, 6)
 LOW = 48
 #: Lengths, in characters, of the shingles that the final comparison counts.
 SHINGLE = 5
-#: Lines of a band up to which their pairs are listed; lines of larger bands are joined by their rarest shingles.
-LISTED = 32
+#: Lines of a family up to which their sketches are compared pair by pair; lines of larger ones must share a rare shingle first.
+LISTED = 8192
+#: 64-bit words in the sketch of a line's shingles.
+WORDS = 16
 
 
 def _banded(docs: DataFrame, bands: int) -> DataFrame:
@@ -67,16 +69,16 @@ def _jaccard(a: Column, b: Column) -> Column:
 
 
 def _met(docs: DataFrame, bands: int) -> DataFrame:
-    """``k1, band, head, before``: each line that shares a band, with the first of the band and the one before it."""
+    """``k1, band, head``: each line that shares a band, with the first of the band."""
     banded = _banded(docs, bands)
     by_band = Window.partitionBy("band").orderBy("k1")
     placed = banded.select("k1", "band", F.first("k1").over(by_band).alias("head"), F.lag("k1").over(by_band).alias("before"), F.lead("k1").over(by_band).alias("after"))
-    return write_table(placed.where("before IS NOT NULL OR after IS NOT NULL").drop("after"), "line-bands")
+    return write_table(placed.where("before IS NOT NULL OR after IS NOT NULL").drop("before", "after"), "line-bands")
 
 
 def _candidates(met: DataFrame, firsts: DataFrame) -> DataFrame:
-    """Pairs of lines that share a band: each line with the first of its band and with the one before it."""
-    pairs = met.where("before IS NOT NULL").select("k1", F.explode(F.array_distinct(F.array("head", "before"))).alias("other")).distinct()
+    """Pairs of lines that share a band: each line with the first of its band."""
+    pairs = met.where("k1 != head").select("k1", F.col("head").alias("other")).distinct()
     left = firsts.select("k1", F.col("first").alias("a"))
     right = firsts.select(F.col("k1").alias("other"), F.col("first").alias("b"))
     return write_table(pairs.join(left, "k1").join(right, "other").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), "line-pairs")
@@ -100,47 +102,61 @@ def _near_lines(texts: DataFrame, pairs: DataFrame, threshold: float) -> DataFra
 
 
 def _unsettled(met: DataFrame, firsts: DataFrame, near: DataFrame) -> DataFrame:
-    """``band, n, node, component`` of the lines in bands where some pair was not compared and is not connected either."""
-    crowded = met.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 3")  # in smaller bands, all pairs were compared
-    members = met.join(crowded, "band").select("k1", "band", "n").join(firsts.select("k1", F.col("first").alias("node")), "k1")
-    members = members.join(near, "node", "left").select("band", "n", "node", F.coalesce("component", "node").alias("component"))
-    members = write_table(members, "crowded-lines")
-    split = members.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    return members.join(split, "band", "left_semi")
+    """``family, node, component, n`` of the lines in bands where some pair was not compared and is not connected either.
+
+    Bands whose first lines are connected make one family of ``n`` lines.
+    """
+    crowded = met.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 2")  # in smaller bands, all pairs were compared
+    members = met.join(crowded.select("band"), "band").join(firsts.select("k1", F.col("first").alias("node")), "k1")
+    component = F.coalesce("component", "node").alias("component")
+    members = write_table(members.join(near, "node", "left").select("band", "node", component, (F.col("k1") == F.col("head")).alias("leads")), "crowded-lines")
+    bands = members.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min(F.when(F.col("leads"), F.col("component"))).alias("family"))
+    families = members.join(bands.where("low != high").select("band", "family"), "band").select("family", "node", "component").distinct()
+    families = write_table(families, "line-families")
+    return families.join(families.groupBy("family").agg(F.count(F.lit(1)).alias("n")), "family")
+
+
+def _sketches(texts: DataFrame, lines: DataFrame) -> DataFrame:
+    """``node, size, s0, s1, ...``: how many shingles each of ``lines`` has, and their sketch.
+
+    Each shingle flips one bit of the sketch.  Shingles that two lines share flip the same
+    bits, so their sketches differ in no more bits than there are shingles that only one of them has.
+    """
+    each = texts.join(lines, "node").select("node", F.explode(_shingles(F.col("line"))).alias("shingle"))
+    word = F.col("shingle").bitwiseAND(WORDS - 1)
+    bit = F.expr("shiftleft(1L, CAST(shiftrightunsigned(shingle, 58) AS INT))")
+    return each.groupBy("node").agg(F.count(F.lit(1)).alias("size"), *[F.bit_xor(F.when(word == i, bit).otherwise(F.lit(0))).alias(f"s{i}") for i in range(WORDS)])
+
+
+def _may_be_near(threshold: float) -> Column:
+    """Whether ``x`` and ``y``, of different components, differ in so few bits of their sketches that they can be near."""
+    differ = sum((F.bit_count(F.col(f"x.s{i}").bitwiseXOR(F.col(f"y.s{i}"))) for i in range(1, WORDS)), F.bit_count(F.col("x.s0").bitwiseXOR(F.col("y.s0"))))
+    return (F.col("x.component") < F.col("y.component")) & (differ <= (F.col("x.size") + F.col("y.size")) * ((1 - threshold) / (1 + threshold)) + 1e-6)
 
 
-def _listed(members: DataFrame, compared: DataFrame) -> DataFrame:
-    """``a, b``: all pairs of lines that share a band of at most ``LISTED`` lines, are not connected and were not ``compared``."""
-    few = members.where(F.col("n") <= LISTED)
-    both = few.alias("x").join(few.alias("y"), (F.col("x.band") == F.col("y.band")) & (F.col("x.component") < F.col("y.component")))
-    pairs = both.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
-    return write_table(pairs.join(compared, ["a", "b"], "left_anti"), "listed-pairs")
+def _pairs(lines: DataFrame, key: str, condition: Column) -> DataFrame:
+    """``a, b``: the pairs of ``lines`` with the same ``key`` for which the condition on ``x`` and ``y`` holds."""
+    both = lines.alias("x").join(lines.alias("y"), (F.col(f"x.{key}") == F.col(f"y.{key}")) & condition)
+    return both.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
 
 
-def _all_near(texts: DataFrame, lines: DataFrame, threshold: float) -> DataFrame:
-    """``a, b``: every pair of ``lines`` from different components with a Jaccard similarity of ``threshold`` or more.
+def _by_rare_shingles(texts: DataFrame, lines: DataFrame, threshold: float) -> DataFrame:
+    """``a, b``: all pairs of ``lines`` from different components that may have a Jaccard similarity of ``threshold`` or more.
 
     Two sets that are so similar share one of the few rarest shingles of each.  Lines of
-    one template differ in their rare shingles, so that hardly any others are compared.
+    one template differ in their rare shingles, so that hardly any others meet.
     """
-    sets = texts.join(lines, "node").select("node", "component", _shingles(F.col("line")).alias("has"))
-    sets = write_table(sets, "line-shingles")
-    each = sets.select("node", F.explode("has").alias("shingle"))
+    sets = texts.join(lines.select("node"), "node").select("node", _shingles(F.col("line")).alias("has"))
+    each = write_table(sets.select("node", F.explode("has").alias("shingle")), "line-shingles")
     ranked = each.join(each.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")), "shingle")
     ordered = ranked.groupBy("node").agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("order"))
     size = F.size("order")
     # The small number keeps rounding from shortening the list.
-    rarest = ordered.select("node", size.alias("size"), F.posexplode(F.slice("order", F.lit(1), size - F.ceil(size * threshold - 1e-6).cast("int") + 1)).alias("at", "one"))
-    keys = rarest.join(sets.select("node", "component"), "node").select("one.shingle", "node", "component", "size", (F.col("size") - F.col("at")).alias("left"))
-    keys = write_table(keys, "rare-shingles")
+    rarest = ordered.select("node", F.posexplode(F.slice("order", F.lit(1), size - F.ceil(size * threshold - 1e-6).cast("int") + 1)).alias("at", "one"))
+    keys = rarest.join(lines, "node").select("one.shingle", (F.col("size") - F.col("at")).alias("left"), *lines.columns)
     # From the first shared shingle on, the shorter rest must still hold enough shared ones.
     enough = F.least("x.left", "y.left") >= (F.col("x.size") + F.col("y.size")) * (threshold / (1 + threshold)) - 1e-6
-    met = keys.alias("x").join(keys.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") < F.col("y.component")) & enough)
-    pairs = met.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
-    left = sets.select(F.col("node").alias("a"), F.col("has").alias("x"))
-    right = sets.select(F.col("node").alias("b"), F.col("has").alias("y"))
-    both = pairs.join(left, "a").join(right, "b").select("a", "b", (F.size("x") + F.size("y")).alias("total"), F.size(F.array_intersect("x", "y")).alias("same"))
-    return both.where(F.col("same") / (F.col("total") - F.col("same")) >= threshold).select("a", "b")
+    return _pairs(write_table(keys, "rare-shingles"), "shingle", enough & _may_be_near(threshold))
 
 
 def repeated_lines(docs: DataFrame, threshold: float = 0.8, bands: int = 16) -> DataFrame:
@@ -151,7 +167,7 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8, bands: int = 16) ->
     with the smallest document id, then the smallest line number.  Candidates share
     one of ``bands`` groups of MinHash values, which finds about 98 % of the pairs near the threshold;
     more bands find more of them.  All lines of a group are compared unless others
-    connect them already; in large groups, their rarest shingles tell which pairs can be near.
+    connect them already; sketches of their shingles tell which pairs can be near.
 
     Equal lines are folded into one before anything else, so a line that a third of
     all documents share is compared once.  Lines of white space never count as
@@ -166,8 +182,10 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8, bands: int = 16) ->
     pairs = _candidates(met, firsts)
     near = connected_components(_near_lines(texts, pairs, threshold))
     members = _unsettled(met, firsts, near)
-    crowd = members.where(F.col("n") > LISTED).select("node", "component").distinct()
-    more = _near_lines(texts, _listed(members, pairs), threshold).unionByName(_all_near(texts, crowd, threshold))
+    members = write_table(members.join(_sketches(texts, members.select("node").distinct()), "node"), "sketched-lines")
+    few, many = members.where(F.col("n") <= LISTED), members.where(F.col("n") > LISTED).drop("family", "n").distinct()
+    may = _pairs(few, "family", _may_be_near(threshold)).unionByName(_by_rare_shingles(texts, many, threshold))
+    more = _near_lines(texts, write_table(may.distinct(), "more-pairs"), threshold)
     near = connected_components(near.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
     moved = near.where("node != component").select(F.col("node").alias("first"), F.lit(True).alias("moved"))
     marked = firsts.join(moved, "first", "left").where("n > 1 OR moved")

@@ -5,6 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from recolab.llm.components import connected_components
+from recolab.llm import line_dedup
 from recolab.llm.jaccard_join import keep_one_each, near_duplicates, prefix_length
 from recolab.llm.line_dedup import dedup_lines, drop_repeated_lines
 from recolab.llm.suffix_dedup import remove_repeats
@@ -95,6 +96,25 @@ def test_near_lines_are_found_whatever_words_differ(documents):
     assert sum(freed[i] for i in range(200, 400)) >= 190
 
 
+def test_sketches_leave_only_near_lines_to_compare(spark):
+    draw, base = random.Random(12), prose(50, 13).split()
+
+    def copy(changes):
+        line = list(base)
+        for i in draw.sample(range(len(line)), changes):
+            line[i] = draw.choice(VOCABULARY)
+        return " ".join(line)
+
+    lines = [copy(i % 12) for i in range(150)]
+    sets = [{line[i : i + 5] for i in range(len(line) - 4)} for line in lines]
+    near = {(i, j) for j in range(150) for i in range(j) if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])}
+    texts = spark.createDataFrame(list(enumerate(lines)), "node long, line string")
+    members = line_dedup._sketches(texts, texts.select("node")).withColumns({"component": F.col("node"), "band": F.lit(1)})
+    listed = [tuple(r) for r in line_dedup._pairs(members, "band", line_dedup._may_be_near(0.8)).collect()]
+    assert near <= set(listed)
+    assert len(listed) < 1.5 * len(near) < 150 * 149 / 4
+
+
 def test_near_duplicates_match_exact_comparison(documents):
     base = prose(200, 7)
     rows = [(10, base), (11, base), (12, changed(base, 100)), (13, changed(base, 60)), (14, changed(base, 12)), (15, prose(200, 8))]
