@@ -113,6 +113,31 @@ def test_full_ranks_count_items_above_the_target(spark):
     assert ranks.first()["rank"] == 3
 
 
+@pytest.mark.parametrize("tokens", [0, 5])
+def test_counts_up_to_a_rank_are_exact_below_it(tokens):
+    shape = ncf.NetShape("neumf", gmf_dim=3, mlp_dim=4, hidden=(6, 3), n_tokens=tokens, proj_dim=2)
+    rng = np.random.default_rng(4)
+    dense = ncf.init_dense(shape, 3)
+    U, V = rng.normal(size=(30, shape.emb_dim)), rng.normal(size=(300, shape.emb_dim))
+    V[200:] = V[100:200]  # equal scores, told apart by their ids
+    C = None
+    if tokens:
+        C = (rng.random((300, tokens)) > 0.5).astype(float)
+        C[200:] = C[100:200]
+    ids, target = rng.permutation(300), rng.integers(0, 300, 30)
+    z = ncf.tile_logits(shape, dense, U, V, C)
+    target_logit, target_id = z[np.arange(30), target], ids[target]
+    skip = (rng.random((30, 300)) < 0.1) | (ids[None, :] == target_id[:, None])
+    beats = (z > target_logit[:, None]) | ((z == target_logit[:, None]) & (ids[None, :] < target_id[:, None]))
+    want = (beats & ~skip).sum(axis=1)
+    rest = (ids, target_logit, target_id, skip)
+    assert (ncf.count_above(shape, dense, U, V, C, *rest) == want).all()
+    some = ncf.count_above(shape, dense, U, V, C, *rest, up_to=40)
+    assert (want <= 40).any() and (want > 40).any()
+    assert (some[want <= 40] == want[want <= 40]).all() and (some[want > 40] > 40).all()
+    assert some.sum() < want.sum()
+
+
 def test_ranker_top_n_matches_brute_force(spark):
     from recolab.operators.sampling import UniformItems
     from recolab.plans.neural import Prepared, ranker_top_n
