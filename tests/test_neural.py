@@ -138,6 +138,19 @@ def test_counts_up_to_a_rank_are_exact_below_it(tokens):
     assert some.sum() < want.sum()
 
 
+def test_rows_of_an_epoch_are_drawn_once_for_all_rankers(spark):
+    from recolab.plans.neural import EpochRows, side_by_side
+
+    drawn, shared = [], EpochRows()
+
+    def draw():
+        drawn.append(1)
+        return spark.range(3)
+
+    found = side_by_side([lambda n=n: (n, shared.get(("bce", 0), draw).count()) for n in range(4)])
+    assert found == [(n, 3) for n in range(4)] and len(drawn) == 1
+
+
 def test_ranker_top_n_matches_brute_force(spark):
     from recolab.operators.sampling import UniformItems
     from recolab.plans.neural import Prepared, ranker_top_n
